@@ -1,0 +1,20 @@
+"""Size-checked broadcast: hint a broadcast join only for a side proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows we are willing to ship to every executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged so the
+    join falls back to a shuffle join (which AQE may still convert at run time).
+
+    Counting stops after ``max_rows + 1`` rows, so the check is cheap for the small
+    dimension tables (landing listing, winners per period, pay scale) it is meant for.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
