@@ -94,19 +94,23 @@ def role_fields(rows: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     return add_role_label(staged, "sigla_funcao", "nivel_funcao", "atividade", "_role", spec)
 
 
-BASE = F.struct(
-    F.col("line_no"),
-    F.col("_name").alias("name"),
-    F.col("_agency").alias("agency"),
-    F.col("_grade").alias("grade"),
-    F.col("_entry").alias("entry_date_text"),
-)
-ROLE = F.struct(
-    F.col("line_no"),
-    F.col("_role").alias("role"),
-    F.col("_role_agency").alias("role_agency"),
-    F.col("_role_date").alias("role_date_text"),
-)
+def _base() -> Column:
+    return F.struct(
+        F.col("line_no"),
+        F.col("_name").alias("name"),
+        F.col("_agency").alias("agency"),
+        F.col("_grade").alias("grade"),
+        F.col("_entry").alias("entry_date_text"),
+    )
+
+
+def _role() -> Column:
+    return F.struct(
+        F.col("line_no"),
+        F.col("_role").alias("role"),
+        F.col("_role_agency").alias("role_agency"),
+        F.col("_role_date").alias("role_date_text"),
+    )
 
 
 def consolidate(bound: DataFrame, spec: CohortSpec = DEFAULT_SPEC, titles: list[str] | None = None) -> DataFrame:
@@ -137,8 +141,8 @@ def consolidate(bound: DataFrame, spec: CohortSpec = DEFAULT_SPEC, titles: list[
     return (
         rows.groupBy(*keys)
         .agg(
-            F.min(F.when(F.col("_is_base"), BASE)).alias("base"),
-            F.min(F.when(F.col("_is_role"), ROLE)).alias("first_role"),
+            F.min(F.when(F.col("_is_base"), _base())).alias("base"),
+            F.min(F.when(F.col("_is_role"), _role())).alias("first_role"),
         )
         .where(F.col("base").isNotNull())
     )
@@ -149,7 +153,7 @@ def base_record(bound: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     rows = base_fields(bound.where(F.col("person_key").isNotNull() & is_cohort_row(spec)), spec)
     return (
         rows.groupBy(*PERSON)
-        .agg(F.min(BASE).alias("b"))
+        .agg(F.min(_base()).alias("b"))
         .select(*PERSON, "b.line_no", "b.name", "b.agency", "b.grade", "b.entry_date_text")
     )
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from quadro.operators.cohort import PERSON, consolidate, roster_columns
 from quadro.operators.sizing import broadcast_if_small
-from quadro.sources.landing import header_flags, select_snapshot_input
+from quadro.sources.landing import candidate_files, header_flag_columns, pick_winners
 from quadro.sources.register import REGISTER_COLUMNS, with_person_key
+from quadro.sources.metadata import write_metadata
 from quadro.spec import DEFAULT_SPEC, CohortSpec
 
 ROSTER_COLUMNS = [
@@ -18,37 +19,74 @@ ROSTER_COLUMNS = [
 
 
 def winning_files(landing: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    """file_id, period, period_label and header flags of each period's winning file."""
-    winners = select_snapshot_input(landing, spec).select("file_id", "period", "period_label")
-    return winners.join(header_flags(landing), "file_id", "left")
+    """Each period's winning file with its member, period, period_label and header."""
+    return pick_winners(candidate_files(landing, spec))
 
 
-def bind_winning_rows(register: DataFrame, landing: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    """Register rows of the winning files only, with person_key, link_type and period.
+def bind_file_rows(register: DataFrame, files: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """Register rows of the given files only, with person_key, link_type, period and label.
 
-    One broadcast join (the winners table has one row per period) both drops the rows of
-    losing files and binds each row to its file's header flags."""
-    files = broadcast_if_small(winning_files(landing, spec))
-    return with_person_key(register.select(*REGISTER_COLUMNS).join(files, "file_id", "inner"), spec)
+    ``files`` has one row per chosen file (file_id, period, period_label, header).  One
+    broadcast join, after a size check, both drops every other file's rows and binds each
+    row to its file's header flags."""
+    flags = header_flag_columns()
+    small = files.select("file_id", "period", "period_label", *[e.alias(n) for n, e in flags.items()])
+    reg = register.select(*REGISTER_COLUMNS).join(broadcast_if_small(small), "file_id", "inner")
+    return with_person_key(reg, spec)
 
 
-def roster_from_register(register: DataFrame, landing: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    """One roster row per (period, person) of each period's winning file."""
-    bound = bind_winning_rows(register, landing, spec)
+def roster_for_files(register: DataFrame, files: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """One roster row per cohort person of each given file, tagged with its period."""
+    bound = bind_file_rows(register, files, spec)
     people = consolidate(bound, spec)
-    periods = broadcast_if_small(select_snapshot_input(landing, spec).select("file_id", "period", "period_label"))
+    periods = broadcast_if_small(files.select("file_id", "period", "period_label"))
     return people.select(*PERSON, *roster_columns(spec)).join(periods, "file_id").select(*ROSTER_COLUMNS)
 
 
+def roster_from_register(register: DataFrame, landing: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """One roster row per (period, person) of each period's winning file."""
+    return roster_for_files(register, winning_files(landing, spec), spec)
+
+
 def multi_cohort_roster(
     register: DataFrame, landing: DataFrame, titles: list[str], spec: CohortSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Rosters of several careers from one scan and one aggregation, tagged with ``cohort``."""
-    bound = bind_winning_rows(register, landing, spec)
+    files = winning_files(landing, spec)
+    bound = bind_file_rows(register, files, spec)
     people = consolidate(bound, spec, titles=list(titles))
-    periods = broadcast_if_small(select_snapshot_input(landing, spec).select("file_id", "period", "period_label"))
+    periods = broadcast_if_small(files.select("file_id", "period", "period_label"))
     return (
         people.select("cohort", *PERSON, *roster_columns(spec))
         .join(periods, "file_id")
         .select("cohort", *ROSTER_COLUMNS)
     )
+
+
+def publish_roster(roster: DataFrame, files: DataFrame, roster_dir: str, metadata_dir: str) -> None:
+    """Write the roster as Parquet partitioned by period, replacing only the periods present,
+    then the metadata of each period of ``files`` that now has roster rows.  A period with
+    an empty cohort has no rows, so nothing is written for it."""
+    (
+        roster.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("period")
+        .parquet(roster_dir)
+    )
+    spark = roster.sparkSession
+    published = spark.read.schema(ROSTER_SCHEMA).parquet(roster_dir).select("period").distinct()
+    labels = files.select("period", "period_label").join(
+        published, files["period"].eqNullSafe(published["period"]), "left_semi"
+    )
+    write_metadata(labels, metadata_dir)
+
+
+ROSTER_SCHEMA = (
+    "period_label string, file_id bigint, person_key string, name string, agency string, grade string, "
+    "role string, has_role string, entry_date_text string, role_date_text string, period string"
+)
+
+
+def read_roster(spark, roster_dir: str) -> DataFrame:
+    """A published roster table, columns in roster order."""
+    return spark.read.schema(ROSTER_SCHEMA).parquet(roster_dir).select(*ROSTER_COLUMNS)

@@ -38,33 +38,37 @@ def snapshot_period(landing: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> Data
     return candidate_files(landing, spec).select("file_id", "member", "period", "period_label")
 
 
-def select_snapshot_input(landing: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    """One winning file per period (null is one period): an archive if any, then the
-    smallest path.  The listing holds one row per uploaded file, so the window runs over a
-    small table."""
-    cands = candidate_files(landing, spec)
+def pick_winners(candidates: DataFrame) -> DataFrame:
+    """The winning candidate of each period (null is one period): an archive if any, then
+    the smallest path.  The listing holds one row per uploaded file, so this window runs over
+    a small table; all candidate columns are kept."""
     rank = Window.partitionBy("period").orderBy(
         F.when(F.col("file_kind") == "zip", 0).otherwise(1), F.col("path")
     )
-    return (
-        cands.withColumn("_rank", F.row_number().over(rank))
-        .where("_rank = 1")
-        .select("period", "file_id", "path", "file_kind", "member", "period_label")
-    )
+    return candidates.withColumn("_rank", F.row_number().over(rank)).where("_rank = 1").drop("_rank")
+
+
+def select_snapshot_input(landing: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """One winning file per period: period, file_id, path, file_kind, member."""
+    return pick_winners(candidate_files(landing, spec)).select("period", "file_id", "path", "file_kind", "member")
 
 
 def _header_has(name: str) -> Column:
     return F.coalesce(F.exists("header", lambda h: strip_upper(h) == name), F.lit(False))
 
 
+def header_flag_columns() -> dict:
+    """Whether a file's header carries the optional person-id and link-type columns."""
+    return {
+        "has_person_id": _header_has("ID_SERVIDOR_PORTAL"),
+        "has_link_type": _header_has("COD_TIPO_VINCULO"),
+    }
+
+
 def header_flags(landing: DataFrame) -> DataFrame:
-    """Per landing file with a header: whether it carries the optional person-id and
-    link-type columns."""
-    return landing.where(F.col("header").isNotNull()).select(
-        "file_id",
-        _header_has("ID_SERVIDOR_PORTAL").alias("has_person_id"),
-        _header_has("COD_TIPO_VINCULO").alias("has_link_type"),
-    )
+    """Per landing file with a header: file_id, has_person_id, has_link_type."""
+    flags = header_flag_columns()
+    return landing.where(F.col("header").isNotNull()).select("file_id", *[e.alias(n) for n, e in flags.items()])
 
 
 def normalize_headers(landing: DataFrame) -> DataFrame:
