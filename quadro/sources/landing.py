@@ -58,10 +58,12 @@ def _header_has(name: str) -> Column:
 
 
 def header_flag_columns() -> dict:
-    """Whether a file's header carries the optional person-id and link-type columns."""
+    """Whether a file's header carries the optional person-id and link-type columns.  A file
+    whose header is unknown (null) is taken to carry both, as its rows are keyed by id."""
+    known = F.col("header").isNotNull()
     return {
-        "has_person_id": _header_has("ID_SERVIDOR_PORTAL"),
-        "has_link_type": _header_has("COD_TIPO_VINCULO"),
+        "has_person_id": F.when(known, _header_has("ID_SERVIDOR_PORTAL")).otherwise(F.lit(True)),
+        "has_link_type": F.when(known, _header_has("COD_TIPO_VINCULO")).otherwise(F.lit(True)),
     }
 
 
