@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space as Python's str.strip() sees it: Java's \s under (?U) plus the four
-# information separators U+001C..U+001F, which Python also treats as white space.
-_WS = r"[\s\x{1C}-\x{1F}]"
-_EDGE_WS = rf"(?U)^{_WS}+|{_WS}+$"
-FIRST_TOKEN = rf"(?U)^[^\s\x{{1C}}-\x{{1F}}]+"
+# The characters Python's str.strip() and str.split() treat as white space: the ASCII
+# controls U+0009..U+000D and U+001C..U+001F, the space, U+0085, U+00A0, U+1680,
+# U+2000..U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):04X}}}" for c in WHITESPACE) + "]"
+FIRST_TOKEN = "^[^" + _WS_CLASS[1:-1] + "]+"
 
 
 def col(c: str | Column) -> Column:
@@ -17,8 +22,8 @@ def col(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(col(c), _EDGE_WS, "")
+    """Remove leading and trailing white space as Python's str.strip() does; null stays null."""
+    return F.btrim(col(c), F.lit(WHITESPACE))
 
 
 def strip_upper(c: str | Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadro.functions.grade import add_grade
-from quadro.functions.role import add_role_label, clean_date, clean_role_agency
+from quadro.functions.role import add_role_label, clean_date, clean_role_agency, role_text_present
 from quadro.functions.text import quote, strip, strip_upper
 from quadro.spec import DEFAULT_SPEC, CohortSpec
 
@@ -83,10 +83,9 @@ def base_fields(rows: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
 
 
 def role_fields(rows: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    """Add the role fields of a row: _role (label or null), _role_agency, _role_date, _job."""
+    """Add the role fields of a row: _role (label or null), _role_agency, _role_date."""
     staged = rows.withColumns(
         {
-            "_job": strip_upper("descricao_cargo"),
             "_role_agency": clean_role_agency("org_exercicio", spec),
             "_role_date": F.coalesce(clean_date("data_ingresso_cargofuncao", spec), F.lit(spec.labels.date_missing)),
         }
@@ -119,25 +118,26 @@ def consolidate(bound: DataFrame, spec: CohortSpec = DEFAULT_SPEC, titles: list[
 
     With ``titles``, every row is tagged with each career it can serve (``cohort`` column)
     and all careers are consolidated by the same single aggregation."""
-    rows = role_fields(bound.where(F.col("person_key").isNotNull()), spec)
+    rows = bound.where(F.col("person_key").isNotNull())
     keys = list(PERSON)
     title = None
+    labelled = role_text_present("sigla_funcao", spec) | role_text_present("atividade", spec)
     if titles is not None:
+        rows = rows.withColumns({"_job": strip_upper("descricao_cargo"), "_labelled": labelled})
         serves = F.filter(
             F.array(*[F.lit(t) for t in titles]),
-            lambda t: is_cohort_row(spec, t)
-            | (is_role_candidate(spec, t, F.col("_job")) & F.col("_role").isNotNull()),
+            lambda t: is_cohort_row(spec, t) | (is_role_candidate(spec, t, F.col("_job")) & F.col("_labelled")),
         )
         rows = rows.withColumn("cohort", F.explode(serves))
         title = F.col("cohort")
         keys = ["cohort", *PERSON]
-    rows = rows.withColumns(
-        {
-            "_is_base": is_cohort_row(spec, title),
-            "_is_role": is_role_candidate(spec, title, F.col("_job")) & F.col("_role").isNotNull(),
-        }
-    ).where(F.col("_is_base") | F.col("_is_role"))
-    rows = base_fields(rows, spec)
+        is_role = is_role_candidate(spec, title, F.col("_job")) & F.col("_labelled")
+    else:
+        is_role = is_role_candidate(spec) & labelled
+    # Only cheap tests before the shuffle; labels and base fields are built on the kept rows.
+    rows = rows.withColumns({"_is_base": is_cohort_row(spec, title), "_is_role": is_role})
+    rows = rows.where(F.col("_is_base") | F.col("_is_role"))
+    rows = base_fields(role_fields(rows, spec), spec)
     return (
         rows.groupBy(*keys)
         .agg(

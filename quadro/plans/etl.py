@@ -29,17 +29,24 @@ def bind_file_rows(register: DataFrame, files: DataFrame, spec: CohortSpec = DEF
     ``files`` has one row per chosen file (file_id, period, period_label, header).  One
     broadcast join, after a size check, both drops every other file's rows and binds each
     row to its file's header flags."""
-    flags = header_flag_columns()
-    small = files.select("file_id", "period", "period_label", *[e.alias(n) for n, e in flags.items()])
-    reg = register.select(*REGISTER_COLUMNS).join(broadcast_if_small(small), "file_id", "inner")
+    reg = register.select(*REGISTER_COLUMNS).join(file_table(files), "file_id", "inner")
     return with_person_key(reg, spec)
 
 
+def file_table(files: DataFrame) -> DataFrame:
+    """The chosen files as a small join side: file_id, period, period_label and header flags,
+    broadcast after a size check."""
+    flags = header_flag_columns()
+    return broadcast_if_small(files.select("file_id", "period", "period_label", *[e.alias(n) for n, e in flags.items()]))
+
+
 def roster_for_files(register: DataFrame, files: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    """One roster row per cohort person of each given file, tagged with its period."""
-    bound = bind_file_rows(register, files, spec)
+    """One roster row per cohort person of each given file, tagged with its period.  The
+    file table is size-checked once and serves both the register join and the period tags."""
+    small = file_table(files)
+    bound = with_person_key(register.select(*REGISTER_COLUMNS).join(small, "file_id", "inner"), spec)
     people = consolidate(bound, spec)
-    periods = broadcast_if_small(files.select("file_id", "period", "period_label"))
+    periods = small.select("file_id", "period", "period_label")
     return people.select(*PERSON, *roster_columns(spec)).join(periods, "file_id").select(*ROSTER_COLUMNS)
 
 
@@ -52,10 +59,10 @@ def multi_cohort_roster(
     register: DataFrame, landing: DataFrame, titles: list[str], spec: CohortSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Rosters of several careers from one scan and one aggregation, tagged with ``cohort``."""
-    files = winning_files(landing, spec)
-    bound = bind_file_rows(register, files, spec)
+    small = file_table(winning_files(landing, spec))
+    bound = with_person_key(register.select(*REGISTER_COLUMNS).join(small, "file_id", "inner"), spec)
     people = consolidate(bound, spec, titles=list(titles))
-    periods = broadcast_if_small(files.select("file_id", "period", "period_label"))
+    periods = small.select("file_id", "period", "period_label")
     return (
         people.select("cohort", *PERSON, *roster_columns(spec))
         .join(periods, "file_id")

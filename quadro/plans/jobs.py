@@ -49,6 +49,12 @@ def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.roster_from_register(_register(spark, data_dir), _landing(spark, data_dir))
 
 
+def _shared_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster for jobs that read it more than once, persisted so the ETL runs once (a
+    lost executor's blocks are recomputed from the plan)."""
+    return _roster(spark, data_dir).persist()
+
+
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.load_enriched_roster(read_table(spark, data_dir, "roster_rows"))
 
@@ -185,19 +191,19 @@ def namesake_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # Changes between snapshots.
 
 def joiners_and_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.joiners_and_leavers(_roster(spark, data_dir))
+    return history.joiners_and_leavers(_shared_roster(spark, data_dir))
 
 
 def role_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.role_changes(_roster(spark, data_dir))
+    return history.role_changes(_shared_roster(spark, data_dir))
 
 
 def grade_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.grade_progression(_roster(spark, data_dir))
+    return history.grade_progression(_shared_roster(spark, data_dir))
 
 
 def agency_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.agency_transfers(_roster(spark, data_dir))
+    return history.agency_transfers(_shared_roster(spark, data_dir))
 
 
 HISTORY_SCHEMA = (
