@@ -24,32 +24,57 @@ def no_title(spec: CohortSpec = DEFAULT_SPEC):
     return F.coalesce(strip_upper("descricao_cargo").rlike(rf"\A(?:{placeholders})\z"), F.lit(True))
 
 
-def repeated_lines(register: DataFrame) -> DataFrame:
-    """(file_id, line_no) of every line equal, in every column but line_no (nulls equal), to an
-    earlier line of the same file.
-
-    Lines are grouped by their content with a map-side-combined aggregation, so a content
-    repeated millions of times is reduced before the shuffle.  Only contents seen more than
-    once are joined back; they are broadcast when few, otherwise the join is a shuffle join
-    whose skewed partitions AQE splits."""
-    content = F.struct(*[F.col(c) for c in register.columns if c not in ("file_id", "line_no")])
-    rows = register.select("file_id", "line_no", content.alias("_content"))
-    groups = (
+def _content(register: DataFrame):
+    return F.struct(*[F.col(c) for c in register.columns if c not in ("file_id", "line_no") and not c.startswith("_")])
+
+
+def repeated_groups(register: DataFrame) -> DataFrame:
+    """(file_id, content, first line) of every line content seen more than once in a file.
+
+    Lines are grouped by content with a map-side-combined aggregation, so a content repeated
+    millions of times is reduced before the shuffle; the result is usually small."""
+    rows = register.select("file_id", "line_no", _content(register).alias("_content"))
+    return (
         rows.groupBy("file_id", "_content")
         .agg(F.min("line_no").alias("_first"), F.count("*").alias("_n"))
         .where(F.col("_n") > 1)
         .drop("_n")
     )
-    joined = rows.join(broadcast_if_small(groups, MAX_REPEATED_GROUPS), ["file_id", "_content"])
-    return joined.where(F.col("line_no") > F.col("_first")).select("file_id", "line_no")
 
 
-def quarantine_register_rows(bound: DataFrame, register: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per (file_id, line_no, reason): 'null_key', 'repeated_line', 'no_title'."""
-    null_key = bound.where(F.col("person_key").isNull()).select("file_id", "line_no", F.lit("null_key").alias("reason"))
-    untitled = register.where(no_title(spec)).select("file_id", "line_no", F.lit("no_title").alias("reason"))
-    repeated = repeated_lines(register).withColumn("reason", F.lit("repeated_line"))
-    return null_key.unionByName(repeated).unionByName(untitled)
+def with_repeat_flag(register: DataFrame) -> DataFrame:
+    """Register rows plus ``_repeated``: an earlier line of the file has the same content.
+    Repeated contents are broadcast when few, otherwise joined by a shuffle join whose skewed
+    partitions AQE splits."""
+    groups = broadcast_if_small(repeated_groups(register), MAX_REPEATED_GROUPS)
+    rows = register.withColumn("_content", _content(register))
+    joined = rows.join(groups, ["file_id", "_content"], "left")
+    return joined.withColumn("_repeated", F.coalesce(F.col("line_no") > F.col("_first"), F.lit(False))).drop(
+        "_content", "_first"
+    )
+
+
+def repeated_lines(register: DataFrame) -> DataFrame:
+    """(file_id, line_no) of every line equal, in every column but line_no (nulls equal), to an
+    earlier line of the same file."""
+    return with_repeat_flag(register).where("_repeated").select("file_id", "line_no")
+
+
+def quarantine_register_rows(bound: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per (file_id, line_no, reason): 'null_key', 'repeated_line', 'no_title'.
+
+    ``bound`` is the register with person keys and every register column
+    (``bind_register(..., all_columns=True)``); one pass flags each row and emits its
+    reasons."""
+    flagged = with_repeat_flag(bound.drop("link_type").withColumnRenamed("person_key", "_key"))
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("_key").isNull(), F.lit("null_key")),
+            F.when(F.col("_repeated"), F.lit("repeated_line")),
+            F.when(no_title(spec), F.lit("no_title")),
+        )
+    )
+    return flagged.select("file_id", "line_no", F.explode(reasons).alias("reason"))
 
 
 def clean_register_rows(register: DataFrame, quarantine: DataFrame) -> DataFrame:

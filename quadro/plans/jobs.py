@@ -177,7 +177,8 @@ def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 # Validation of the register.
 
 def quarantine_register_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_register_rows(_bound(spark, data_dir), _register(spark, data_dir))
+    bound = bind_register(_register(spark, data_dir), _landing(spark, data_dir), all_columns=True)
+    return quality.quarantine_register_rows(bound)
 
 
 def register_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

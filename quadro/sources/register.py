@@ -19,16 +19,20 @@ REGISTER_COLUMNS = (
 )
 
 
-def bind_register(register: DataFrame, landing: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+def bind_register(
+    register: DataFrame, landing: DataFrame, spec: CohortSpec = DEFAULT_SPEC, all_columns: bool = False
+) -> DataFrame:
     """Register rows with ``person_key`` and ``link_type``.
 
     person_key is the person id when the file's header has ID_SERVIDOR_PORTAL, else the name;
     link_type is the stripped link code, or the default code for every row of a file whose
     header lacks COD_TIPO_VINCULO.  The per-file flags come from the landing listing (one row
     per file), joined by a size-checked broadcast so the register is never shuffled for it.
+    Only the columns the consolidation reads are kept unless ``all_columns``.
     """
     flags = broadcast_if_small(header_flags(landing))
-    return with_person_key(register.select(*REGISTER_COLUMNS).join(flags, "file_id", "left"), spec)
+    rows = register if all_columns else register.select(*REGISTER_COLUMNS)
+    return with_person_key(rows.join(flags, "file_id", "left"), spec)
 
 
 def with_person_key(reg: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:

@@ -162,3 +162,18 @@ def test_balance(spark, roster):
     assert balance.balance_long(yb).count() == 2 * yb.count()
     empty = balance.yearly_balance(r, scanned.limit(0))
     assert empty.count() == 0
+
+
+def test_departures_csv_with_bom_and_footer(spark, tmp_path):
+    from quadro.sources.csv_files import read_departures_csv
+
+    # A made-up departures export: BOM, header, year rows, a blank row and text footers.
+    text = "﻿Ano,Cargo,Quantidade de Desligamentos\n2016,X,3\n2015,X,1\n2015,X,2\n,,\nSelection Status:,,\n"
+    path = tmp_path / "deslig.csv"
+    path.write_text(text, encoding="utf-8")
+    rows = read_departures_csv(spark, str(path))
+    assert sorted(rows.columns) == ["ano", "cargo", "line_no", "quantidade_de_desligamentos"]
+    scanned = sorted(tuple(r) for r in balance.scan_departures(rows).collect())
+    assert scanned == [(2, 2016, 3), (3, 2015, 1), (4, 2015, 2)]
+    per_year = {r["year"]: r["departures"] for r in balance.departures_per_year(balance.scan_departures(rows)).collect()}
+    assert per_year == {2016: 3, 2015: 3}
