@@ -113,3 +113,12 @@ def test_reports_take_several_periods(spark):
     r = jobs.load_enriched_roster(spark, sf_dir(SF))
     periods = r.select("period").distinct().count()
     assert reports.headcount_kpis(r).count() == periods
+
+
+def test_consolidation_shuffles_register_rows_once(roster):
+    plan = roster._jdf.queryExecution().executedPlan().toString()
+    person_shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(file_id" in line and "person_key" in line]
+    assert len(person_shuffles) == 1
+    windows = [line for line in plan.splitlines() if " Window [" in line]
+    assert all("period" in line for line in windows)
+    assert "SortMergeJoin" not in plan

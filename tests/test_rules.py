@@ -180,3 +180,13 @@ def test_filter_roster_laws(spark):
     assert filter_roster(df).count() == 4
     assert filter_roster(df, has_role="Sim", career_class="ESPECIAL").count() == 2
     assert filter_roster(df, agency="a").count() == 0
+
+
+def test_role_rank_regex_edges(spark):
+    # Made-up labels: a letter right after the digits is no word boundary; '\r' does not end
+    # the search; out-of-range runs are not retried.
+    roster = spark.createDataFrame(
+        [("FCE 1.12ª",), ("FCE\rX 07",), ("FCE 99 - 05",), ("XFCE 1.05",), ("fce 1.05",)], "role string"
+    )
+    ranks = {r["role"]: r["role_rank"] for r in enrich.role_classes(roster).collect()}
+    assert ranks == {"FCE 1.12ª": 0, "FCE\rX 07": 7, "FCE 99 - 05": 0, "XFCE 1.05": 0, "fce 1.05": 5}
