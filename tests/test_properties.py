@@ -115,9 +115,14 @@ def test_reports_take_several_periods(spark):
     assert reports.headcount_kpis(r).count() == periods
 
 
-def test_consolidation_shuffles_register_rows_once(roster):
-    plan = roster._jdf.queryExecution().executedPlan().toString()
-    person_shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(file_id" in line and "person_key" in line]
+def test_consolidation_shuffles_register_rows_once(spark):
+    d = sf_dir(SF)
+    fresh = etl.roster_from_register(read_table(spark, d, "register_rows"), read_table(spark, d, "landing_files"))
+    # A plan read from the cache prints its final and then its initial form; keep the first.
+    plan = fresh._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    person_shuffles = [
+        line for line in plan.splitlines() if "Exchange hashpartitioning(file_id" in line and "person_key" in line
+    ]
     assert len(person_shuffles) == 1
     windows = [line for line in plan.splitlines() if " Window [" in line]
     assert all("period" in line for line in windows)
