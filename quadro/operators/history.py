@@ -148,3 +148,24 @@ def merge_history(history: DataFrame, published: DataFrame, new_periods: DataFra
     ).select("period", "person_key", *ATTRIBUTES)
     kept = stored.join(new_periods.select("period").distinct(), "period", "left_anti")
     return versions(kept.unionByName(fresh), chain)
+
+
+def agency_headcount_trend(roster: DataFrame) -> DataFrame:
+    """Cohort headcount per agency (neither null nor '') in each real-month period, with the
+    previous period's headcount of the same agency (0 when it had none) and the change.
+
+    Counts are one aggregation per (period, agency); the previous period's count is joined
+    by (previous period, agency) on those aggregated rows."""
+    chain = broadcast_if_small(period_chain(roster).select("period", "previous_period"))
+    known = roster.where(is_real_month("period") & F.col("agency").isNotNull() & (F.col("agency") != ""))
+    counts = known.groupBy("period", "agency").agg(F.count("*").alias("headcount"))
+    current = counts.join(chain, "period")
+    before = counts.select(
+        F.col("period").alias("previous_period"), "agency", F.col("headcount").alias("previous_headcount")
+    )
+    out = current.join(before, ["previous_period", "agency"], "left")
+    previous = F.when(F.col("previous_period").isNotNull(), F.coalesce("previous_headcount", F.lit(0)))
+    return out.select(
+        "period", "agency", "headcount", previous.cast("long").alias("previous_headcount"),
+        (F.col("headcount") - previous).cast("long").alias("change"),
+    )

@@ -207,6 +207,11 @@ def agency_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.agency_transfers(_shared_roster(spark, data_dir))
 
 
+def agency_headcount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort headcount per agency and period, with the change since the previous period."""
+    return history.agency_headcount_trend(_roster(spark, data_dir))
+
+
 HISTORY_SCHEMA = (
     "person_key string, valid_from string, valid_to string, name string, agency string, grade string, "
     "role string, has_role string"
