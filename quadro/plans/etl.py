@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quadro.operators.cohort import PERSON, consolidate, roster_columns
 from quadro.operators.sizing import broadcast_if_small
