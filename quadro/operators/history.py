@@ -89,13 +89,19 @@ def _same(a: str, b: str):
     return F.col(a).eqNullSafe(F.col(b))
 
 
-def versions(rows: DataFrame, chain: DataFrame) -> DataFrame:
+def chain_positions(chain: DataFrame) -> DataFrame:
+    """period and position of each chain period, as a size-checked broadcast side."""
+    return broadcast_if_small(chain.select("period", "position"))
+
+
+def versions(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Collapse (period, person_key, attributes) rows into versions: maximal runs over
-    consecutive chain positions with equal attributes (nulls equal).
+    consecutive chain positions with equal attributes (nulls equal).  ``positions`` comes
+    from :func:`chain_positions`.
 
     A window per person orders at most one row per period, so no partition grows with the
     data beyond the number of snapshots."""
-    positioned = rows.join(broadcast_if_small(chain.select("period", "position")), "period")
+    positioned = rows.join(positions, "period")
     w = Window.partitionBy("person_key").orderBy("position")
     prev = {c: F.lag(c).over(w) for c in ["position", *ATTRIBUTES]}
     staged = positioned.withColumns({f"_p_{c}": e for c, e in prev.items()})
@@ -118,12 +124,12 @@ def versions(rows: DataFrame, chain: DataFrame) -> DataFrame:
 def person_history(roster: DataFrame) -> DataFrame:
     """Versioned history of each person's roster attributes over all real-month periods."""
     rows = roster.where(is_real_month("period")).select("period", "person_key", *ATTRIBUTES)
-    return versions(rows, period_chain(roster))
+    return versions(rows, chain_positions(period_chain(roster)))
 
 
-def expand_history(history: DataFrame, chain: DataFrame) -> DataFrame:
-    """Back from versions to one row per (period, person) using chain positions."""
-    pos = broadcast_if_small(chain.select("period", "position"))
+def expand_history(history: DataFrame, pos: DataFrame) -> DataFrame:
+    """Back from versions to one row per (period, person) using chain positions (from
+    :func:`chain_positions`)."""
     spans = (
         history.join(pos.withColumnRenamed("period", "valid_from").withColumnRenamed("position", "_from"), "valid_from")
         .join(pos.withColumnRenamed("period", "valid_to").withColumnRenamed("position", "_to"), "valid_to")
@@ -141,13 +147,13 @@ def merge_history(history: DataFrame, published: DataFrame, new_periods: DataFra
     chain), ``new_periods`` the periods being (re)merged.  Stored versions are expanded to
     periods, the merged periods replace theirs, and versions are rebuilt; re-merging a
     period already merged gives the same history."""
-    chain = period_chain(published)
-    stored = expand_history(history, chain)
+    positions = chain_positions(period_chain(published))
+    stored = expand_history(history, positions)
     fresh = published.join(new_periods.select("period").distinct(), "period", "left_semi").where(
         is_real_month("period")
     ).select("period", "person_key", *ATTRIBUTES)
     kept = stored.join(new_periods.select("period").distinct(), "period", "left_anti")
-    return versions(kept.unionByName(fresh), chain)
+    return versions(kept.unionByName(fresh), positions)
 
 
 def agency_headcount_trend(roster: DataFrame) -> DataFrame:
