@@ -21,7 +21,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     out = moved.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not large:
         out = out.unionByName(least.select("a", F.col("least").alias("b")))
-    return out.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return out.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -30,14 +30,13 @@ def components(links: DataFrame) -> DataFrame:
     The links shrink to one star for each component in a number of steps that grows with the
     logarithm of the longest path.  Nodes may be of any ordered type and are not null.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
-        edges = saved(_star(_star(edges, large=True), large=False), "components")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        edges = saved(_star(_star(edges, large=True), large=False).distinct(), "components")
+        # Each component is a star once no node has a link up and a link down, or two down.
+        ends = edges.select("a").unionByName(edges.select(F.col("b").alias("a")).distinct())
+        if ends.groupBy("a").agg(F.count("*").alias("links")).where("links > 1").isEmpty():
             break
-        before = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )

@@ -8,8 +8,9 @@ a bucket.
 
 Buckets are not expanded into pairs.  Every member is compared with the bucket's centre, and the
 links found are merged into components.  Only members still apart from the centre are then
-compared with others, and only where the sizes and the shingles that nobody else has leave room
-for a link.  Both are exact bounds on the similarity, so no link between components is lost.
+compared with others, and only where a bitmap of each set leaves room for a link: every bit that
+one set has and the other lacks is at least one shingle that they don't share.  That is an exact
+bound on the similarity, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from quadro.llm.words import U, mix, shingles
 WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 32, 4
-#: In buckets of at least this many classes, shingles that only one class has are counted first.
-CROWDED = 32
+#: 64-bit words in the bitmap of a set.
+BITMAP = 8
 
 
 def _ring(x: np.ndarray) -> np.ndarray:
@@ -56,14 +57,21 @@ def _class_key(shingle_set: np.ndarray) -> bytes:
     return np.array(halves, np.uint64).tobytes()
 
 
+def _bitmap(shingle_set: np.ndarray) -> np.ndarray:
+    bits = np.zeros(BITMAP * 64, np.uint8)
+    bits[(shingle_set >> U(20)).astype(np.int64) % len(bits)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | U(1)
     numbers = mix(np.arange(BANDS, dtype=np.uint64) + U(77))
     for batch in batches:
-        sizes, keys, bands = [], [], []
+        sizes, keys, bands, maps = [], [], [], []
         for s in shingles(batch.column("text"), WORDS):
             sizes.append(len(s))
             keys.append(_class_key(s) if len(s) else None)
+            maps.append(_bitmap(s))
             if len(s):
                 rows = signature(s, BANDS * ROWS).astype(np.uint64).reshape(BANDS, ROWS)
                 bands.append(mix((rows * factors).sum(axis=1) + numbers).view(np.int64))
@@ -71,8 +79,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands.append(None)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-             pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "text_key", "n_shingles", "class", "bands"],
+             pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(maps, pa.list_(pa.int64()))],
+            ["doc_id", "text_key", "n_shingles", "class", "bands", "bits"],
         )
 
 
@@ -94,11 +102,14 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(100 * shared >= PERCENT * union).select("a", "b")
 
 
-def _may_link(size_a: str, own_a: str, size_b: str, own_b: str) -> F.Column:
-    """False where the sizes, and the shingles that no other class has, rule a link out."""
-    na, oa, nb, ob = (F.col(c) for c in (size_a, own_a, size_b, own_b))
-    most = F.least(na - oa, nb - ob)
-    return 100 * most >= PERCENT * (na + nb - most)
+def _may_link() -> F.Column:
+    """False where the sizes and bitmaps (size_a, bits_a0, ...) of two sets rule a link out."""
+    room = []
+    for x, y in ("ab", "ba"):
+        only = sum(F.bit_count(F.col(f"bits_{x}{i}").bitwiseAND(F.bitwise_not(F.col(f"bits_{y}{i}")))) for i in range(BITMAP))
+        # shared <= size - only, and a link needs shared / (both sizes - shared) >= PERCENT / 100.
+        room.append((100 + PERCENT) * (F.col(f"size_{x}") - only) >= PERCENT * (F.col("size_a") + F.col("size_b")))
+    return room[0] & room[1]
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -114,52 +125,45 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     signed = saved(
-        texts.mapInArrow(_signatures, "doc_id bigint, text_key bigint, n_shingles bigint, class binary, bands array<bigint>"),
+        texts.mapInArrow(_signatures, "doc_id bigint, text_key bigint, n_shingles bigint, class binary, bands array<bigint>, bits array<bigint>"),
         "signatures",
     )
     classes = saved(
         signed.where("class is not null").groupBy("class").agg(
             F.count("*").alias("copies"),
             F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("sample"),
-            F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
+            F.first("n_shingles").alias("size"), F.first("bands").alias("bands"), F.first("bits").alias("bits"),
         ),
         "classes",
     )
-    banded = classes.select("class", "size", F.explode("bands").alias("band"))
+    banded = classes.select("class", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     hits = saved(banded.join(shared, "band"), "buckets")
 
-    candidates = classes.join(hits.select("class").distinct(), "class").select("class", "sample.doc_id", "sample.text_key")
-    found = texts.withColumnRenamed("doc_id", "id").withColumnRenamed("text_key", "key").join(
-        candidates, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
-    ).dropDuplicates(["id", "key"])
-    sets = saved(found.select("class", "text").mapInArrow(_shingle_sets, "class binary, shingles array<bigint>"), "shingles")
-
-    crowded = hits.where(F.col("members") >= CROWDED).select("class").distinct()
-    own = (
-        sets.join(crowded, "class").select("class", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("class").alias("class"))
-        .where("holders = 1").groupBy("class").agg(F.count("*").alias("own"))
+    # Who shares the most buckets with others is likeliest to be similar to them.
+    candidates = saved(
+        classes.join(hits.groupBy("class").agg(F.sum("members").alias("company")), "class")
+        .select("class", "sample", "company", "size", *(F.col("bits")[i].alias(f"bits{i}") for i in range(BITMAP))),
+        "candidates",
     )
-    hits = hits.join(own, "class", "left").withColumn("own", F.when(F.col("members") >= CROWDED, F.coalesce("own", F.lit(0))).otherwise(0))
-    hits = saved(hits.where(100 * (F.col("size") - F.col("own")) >= PERCENT * F.col("size")), "members")
+    found = texts.withColumnRenamed("doc_id", "id").join(
+        candidates.select("class", "sample"), F.col("id").eqNullSafe(F.col("sample.doc_id")) & (F.col("text_key") == F.col("sample.text_key"))
+    ).dropDuplicates(["id", "text_key"])
+    sets = saved(found.select("class", "text").mapInArrow(_shingle_sets, "class binary, shingles array<bigint>"), "shingles")
 
-    centres = hits.groupBy("band").agg(F.min(F.struct(F.col("own") / F.col("size"), "class", "size", "own")).alias("centre"))
-    stars = hits.join(centres, "band").select(
-        F.col("class").alias("a"), F.col("centre.class").alias("b"), "size", "own",
-        F.col("centre.size").alias("size_b"), F.col("centre.own").alias("own_b"),
-    ).where("a <> b").where(_may_link("size", "own", "size_b", "own_b"))
-    links = saved(_links(stars.select("a", "b").distinct(), sets), "links")
-    roots = saved(components(links), "roots")
+    hits = saved(hits.select("band", "class").join(candidates.select("class", "company"), "class"), "members")
+    centres = hits.groupBy("band").agg(F.max(F.struct("company", "class"))["class"].alias("centre"))
+    stars = hits.join(centres, "band").where("class <> centre").select(F.col("class").alias("a"), F.col("centre").alias("b"))
+    links = saved(_links(stars.distinct(), sets), "links")
+    roots = components(links)
 
     hits = hits.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    hits = saved(hits, "members")
-    main = hits.groupBy("band").agg(F.min(F.struct(F.col("own") / F.col("size"), "class", "root")).alias("centre"))
-    apart = hits.join(main, "band").where("root <> centre.root").select(
-        "band", F.col("class").alias("a"), F.col("root").alias("root_a"), F.col("size").alias("size_a"), F.col("own").alias("own_a")
-    )
-    others = hits.select("band", F.col("class").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("own").alias("own_b"))
-    rest = apart.join(others, "band").where("root_a <> root_b").where(_may_link("size_a", "own_a", "size_b", "own_b"))
+    groups = hits.groupBy("band").agg(F.max(F.struct("company", "class", "root"))["root"].alias("main"), F.min("root").alias("least"), F.max("root").alias("most"))
+    bits = [f"bits{i}" for i in range(BITMAP)]
+    hits = saved(hits.join(groups.where("least <> most").select("band", "main"), "band").join(candidates.select("class", "size", *bits), "class"), "apart")
+    side = lambda x: [F.col("class").alias(x), F.col("root").alias(f"root_{x}"), F.col("size").alias(f"size_{x}"), *(F.col(c).alias(c.replace("bits", f"bits_{x}")) for c in bits)]
+    rest = hits.where("root <> main").select("band", *side("a")).join(hits.select("band", *side("b")), "band")
+    rest = rest.where("root_a <> root_b").where(_may_link())
     more = _links(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets)
     stars = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a <> b")
     roots = components(stars.unionByName(more))
