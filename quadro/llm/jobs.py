@@ -12,11 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadro.llm import benchmark_leaks as leaks
-from quadro.llm import bpe_automaton, near_duplicates as duplicates, personal_data, quality_model
+from quadro.llm import balanced_shards as sharding
+from quadro.llm import bpe_automaton, language_divergence, personal_data, quality_model, token_files, url_filter, web_archive
+from quadro.llm import near_duplicates as duplicates
 from quadro.llm.personal_data import ALWAYS
+from quadro.session import shared_dir
 
 #: Documents that score at least this are taken for good ones.
 GOOD_SCORE = 0.3
+SHARDS = 40
+THIN_CHARS = 500
+#: (verdict, host, start of the path)
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +80,41 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind in ("email", "ip", "card", "phone")
     ]
     return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty shards whose row counts differ by one at most, with equal texts together."""
+    placed = sharding.balanced_shards(_table(spark, data_dir, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def text_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, distances from the nearest language and verdict of each document."""
+    return language_divergence.judge_texts(_table(spark, data_dir, "documents"))
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, index them, and read the captures back from the index."""
+    path = shared_dir(spark, "archives")
+    web_archive.write_archives(_table(spark, data_dir, "pages"), f"{path}/warc")
+    captures = web_archive.read_archives(spark, f"{path}/warc")
+    web_archive.write_index(captures, f"{path}/index")
+    schema = ", ".join(f"{name} {kind}" for name, kind in captures.dtypes)
+    return web_archive.read_index(spark, f"{path}/index", schema).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to files, and read back where each document's are."""
+    path = shared_dir(spark, "token_files")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), vocabulary(), path)
+    return token_files.read_token_files(spark, path)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by rules, and else block the addresses of thin pages.
+
+    A page is thin when fewer than ``THIN_CHARS`` characters are left of it without its tags.
+    """
+    pages = _table(spark, data_dir, "pages")
+    thin = pages.where(F.length(F.regexp_replace("html", "<[^>]*>", "")) < THIN_CHARS).select("url")
+    return url_filter.filter_urls(pages, thin, URL_RULES).drop("url")

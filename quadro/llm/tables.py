@@ -24,8 +24,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_by_key(rows: DataFrame, groups: DataFrame, key: str, count: str, total: int) -> DataFrame:
-    """Inner join of ``rows`` to ``groups`` (one row for each ``key``, ``count`` rows have it).
+def join_by_key(rows: DataFrame, groups: DataFrame, key: str, count: str, total: int, how: str = "inner") -> DataFrame:
+    """Inner or left join of ``rows`` to ``groups`` (one row for each ``key``, ``count`` rows have it).
 
     Groups with more than ``total / HOT_SHARE`` rows are broadcast, at most ``HOT_SHARE`` of
     them, so that their rows stay where they are; the others meet in a shuffle join, in which no
@@ -33,9 +33,8 @@ def join_by_key(rows: DataFrame, groups: DataFrame, key: str, count: str, total:
     """
     limit = total // HOT_SHARE + 1
     hot = F.broadcast(groups.where(F.col(count) > limit))
-    cold = groups.where(F.col(count) <= limit)
     rest = rows.join(F.broadcast(groups.where(F.col(count) > limit).select(key)), key, "left_anti")
-    return rows.join(hot, key).unionByName(rest.join(cold, key))
+    return rows.join(hot, key).unionByName(rest.join(groups.where(F.col(count) <= limit), key, how))
 
 
 def column_name(df: DataFrame, wanted: str, taken: Sequence[str] = ()) -> str:
