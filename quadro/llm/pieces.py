@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable
 
 #: Pieces that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 CUT = re.compile(r"(?<=\S)(?= )")
 
 
@@ -31,6 +31,13 @@ class PieceCache(dict):
         ids = self[piece] = self.encode(" " + piece)
         return ids
 
+    def learn(self, texts: list[str], encode_many: Callable[[list[str]], list[bytes]]) -> None:
+        """Encode the new pieces of ``texts`` in one call."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        new = [p for p in {p for text in texts for p in text.split(" ")}.difference(self) if p and not p[-1].isspace()]
+        self.update(zip(new, encode_many([" " + p for p in new]), strict=True))
+
     def ids(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         if len(self) > REMEMBERED:

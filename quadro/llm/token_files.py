@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -90,14 +91,15 @@ def unpack_segments(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 
 
 @lru_cache(maxsize=1)
-def _encoder(name: str) -> PieceCache:
+def _encoder(name: str) -> tuple[PieceCache, Callable[[list[str]], list[bytes]]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return PieceCache(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes())
+    many = lambda pieces: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    return PieceCache(lambda piece: many([piece])[0]), many
 
 
 def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id: int = 0) -> None:
@@ -112,13 +114,16 @@ def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id:
     name, end = os.path.basename(vocabulary), end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(name)
+        encoder, many = _encoder(name)
         doc_ids, texts, size = [], [], 0
         segment = lambda: pa.RecordBatch.from_arrays([pa.array([pack_segment(doc_ids, texts)], pa.binary())], ["segment"])
-        for batch in batches:
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+        parts = (batch.slice(i, 256) for batch in batches for i in range(0, len(batch), 256))
+        for part in parts:
+            whole = [text.as_py() or "" for text in part.column("text")]
+            encoder.learn(whole, many)
+            for doc, text in zip(part.column("doc_id").to_pylist(), whole, strict=True):
                 doc_ids.append(NO_ID if doc is None else doc)
-                texts.append(encoder.ids(text.as_py() or "") + end)
+                texts.append(encoder.ids(text) + end)
                 size += len(texts[-1]) // 4
                 if size >= SEGMENT_IDS:
                     yield segment()
