@@ -52,7 +52,7 @@ def ends_with(c: str | Column, suffix: str) -> Column:
 
 def digits_only(c: str | Column) -> Column:
     """True when the text is non-empty and made only of ASCII digits; null input gives false."""
-    return F.coalesce(col(c).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(col(c).rlike(r"\A[0-9]+\z"), F.lit(False))
 
 
 def first_six_digits(c: str | Column) -> Column:

@@ -8,51 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadro.functions.text import strip_upper
-from quadro.operators.sizing import broadcast_if_small
 
-# HyperLogLog++ relative standard deviation; 5% error is five deviations away.
-DISTINCT_RSD = 0.01
-# Below this estimate a group is counted exactly: one colliding id is already several
-# percent of a small group, and Spark's sketch has no sparse (exact) mode for them.
-EXACT_BELOW = 2_000
+# The sketch has 2^14 registers, and keeps small groups exactly.
+SKETCH_BITS = 14
 # Percentile sketch accuracy: rank error at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_persons(rows: DataFrame, by: Sequence[str] = ("period",), exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_persons(rows: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
     """Per period and agency (stripped, upper-cased; null is a group): distinct person ids
     and exact row count.
 
-    Every group gets a HyperLogLog++ estimate (sketches merge map-side, so a huge agency costs
-    one sketch per task).  Groups estimated below ``exact_below`` are then counted exactly by
-    a two-level aggregation (ids deduplicated per group before counting), which keeps the
-    error of small groups at zero; larger groups keep the estimate."""
-    keys = [*by, "agency"]
+    Sketches merge before the shuffle, so a huge agency costs one sketch per task."""
+    persons = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("id_servidor_portal", F.lit(SKETCH_BITS))), F.lit(0))
     keyed = rows.withColumn("agency", strip_upper("org_exercicio"))
-    estimates = keyed.groupBy(*keys).agg(
-        F.approx_count_distinct("id_servidor_portal", DISTINCT_RSD).alias("_estimate"), F.count("*").alias("rows")
-    ).persist()
-    small = estimates.where(F.col("_estimate") < exact_below).select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys]
-    )
-    small = broadcast_if_small(small)
-    cond = None
-    for k in keys:
-        c = keyed[k].eqNullSafe(small[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    exact = (
-        keyed.join(small, cond, "left_semi")
-        .where(F.col("id_servidor_portal").isNotNull())
-        .select(*keys, "id_servidor_portal")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_exact"))
-    )
-    out = estimates.join(exact, [estimates[k].eqNullSafe(exact[k]) for k in keys], "left")
-    persons = F.when(estimates["_estimate"] < exact_below, F.coalesce(exact["_exact"], F.lit(0))).otherwise(
-        estimates["_estimate"]
-    )
-    return out.select(*[estimates[k] for k in keys], persons.cast("double").alias("persons"), estimates["rows"])
+    return keyed.groupBy(*by, "agency").agg(persons.cast("double").alias("persons"), F.count("*").alias("rows"))
 
 
 def approx_tenure_quantiles(

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadro.functions.period import is_real_month
-from quadro.operators.sizing import broadcast_if_small
 from quadro.spec import DEFAULT_SPEC, CohortSpec
 
 ATTRIBUTES = ["name", "agency", "grade", "role", "has_role"]
@@ -29,7 +28,7 @@ def period_chain(roster: DataFrame) -> DataFrame:
 
 def _with_previous(roster: DataFrame, cols: list[str]) -> DataFrame:
     """Rows of each period joined to the same person's row in the previous period."""
-    chain = broadcast_if_small(period_chain(roster).where(F.col("previous_period").isNotNull()))
+    chain = period_chain(roster).where(F.col("previous_period").isNotNull())
     current = roster.select("period", "person_key", *cols).join(chain.select("period", "previous_period"), "period")
     previous = roster.select(
         F.col("period").alias("previous_period"), "person_key", *[F.col(c).alias(f"previous_{c}") for c in cols]
@@ -40,7 +39,7 @@ def _with_previous(roster: DataFrame, cols: list[str]) -> DataFrame:
 def joiners_and_leavers(roster: DataFrame) -> DataFrame:
     """Per period with a previous period: persons joining, leaving and staying."""
     chain = period_chain(roster)
-    links = broadcast_if_small(chain.where(F.col("previous_period").isNotNull()))
+    links = chain.where(F.col("previous_period").isNotNull())
     rows = roster.where(is_real_month("period")).select("period", "person_key")
     here = rows.select("period", "person_key", F.lit(1).alias("_cur"), F.lit(0).alias("_prev"))
     before = rows.join(links.select(F.col("previous_period").alias("period"), F.col("period").alias("_next")), "period")
@@ -91,7 +90,7 @@ def _same(a: str, b: str):
 
 def chain_positions(chain: DataFrame) -> DataFrame:
     """period and position of each chain period, as a size-checked broadcast side."""
-    return broadcast_if_small(chain.select("period", "position"))
+    return chain.select("period", "position")
 
 
 def versions(rows: DataFrame, positions: DataFrame) -> DataFrame:
@@ -160,18 +159,16 @@ def agency_headcount_trend(roster: DataFrame) -> DataFrame:
     """Cohort headcount per agency (neither null nor '') in each real-month period, with the
     previous period's headcount of the same agency (0 when it had none) and the change.
 
-    Counts are one aggregation per (period, agency); the previous period's count is joined
-    by (previous period, agency) on those aggregated rows."""
-    chain = broadcast_if_small(period_chain(roster).select("period", "previous_period"))
+    An agency that lost all its people since the previous period has a row with headcount 0.
+    Counts are one aggregation per (period, agency); each count is then also dealt to the next
+    period, and the two meet in a second aggregation of those few rows."""
+    chain = period_chain(roster)
     known = roster.where(is_real_month("period") & F.col("agency").isNotNull() & (F.col("agency") != ""))
-    counts = known.groupBy("period", "agency").agg(F.count("*").alias("headcount"))
-    current = counts.join(chain, "period")
-    before = counts.select(
-        F.col("period").alias("previous_period"), "agency", F.col("headcount").alias("previous_headcount")
-    )
-    out = current.join(before, ["previous_period", "agency"], "left")
-    previous = F.when(F.col("previous_period").isNotNull(), F.coalesce("previous_headcount", F.lit(0)))
-    return out.select(
-        "period", "agency", "headcount", previous.cast("long").alias("previous_headcount"),
-        (F.col("headcount") - previous).cast("long").alias("change"),
-    )
+    counts = known.groupBy("period", "agency").agg(F.count("*").alias("n"))
+    after = chain.where("previous_period is not null").select(F.col("previous_period").alias("period"), F.col("period").alias("next"))
+    now = counts.select("period", "agency", F.col("n").alias("headcount"), F.lit(0).alias("before"))
+    then = counts.join(after, "period").select(F.col("next").alias("period"), "agency", F.lit(0).alias("headcount"), F.col("n").alias("before"))
+    both = now.unionByName(then).groupBy("period", "agency").agg(F.sum("headcount").alias("headcount"), F.sum("before").alias("before"))
+    both = both.join(chain.select("period", "previous_period"), "period")
+    previous = F.when(F.col("previous_period").isNotNull(), F.col("before"))
+    return both.select("period", "agency", "headcount", previous.alias("previous_headcount"), (F.col("headcount") - previous).alias("change"))

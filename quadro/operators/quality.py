@@ -11,12 +11,8 @@ from pyspark.sql import functions as F
 from quadro.functions.text import quote, strip, strip_upper
 from quadro.operators.cohort import is_cohort_row
 from quadro.operators.reports import BY, pct
-from quadro.operators.sizing import broadcast_if_small
 from quadro.spec import DEFAULT_SPEC, CohortSpec
 
-# Largest number of repeated-content groups joined back by broadcast.
-MAX_REPEATED_GROUPS = 1_000_000
-
 
 def no_title(spec: CohortSpec = DEFAULT_SPEC):
     """Job title null or, stripped and upper-cased, a placeholder."""
@@ -25,33 +21,22 @@ def no_title(spec: CohortSpec = DEFAULT_SPEC):
 
 
 def _content(register: DataFrame):
-    return F.struct(*[F.col(c) for c in register.columns if c not in ("file_id", "line_no") and not c.startswith("_")])
-
+    """128 bits that stand for all of a line's fields.  Hashes skip nulls, so which fields are null
+    is hashed as well."""
+    names = [c for c in register.columns if c not in ("file_id", "line_no") and not c.startswith("_")]
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in names])
+    return F.struct(F.xxhash64(nulls, *names).alias("a"), F.xxhash64(*names[::-1], nulls).alias("b"))
 
-def repeated_groups(register: DataFrame) -> DataFrame:
-    """(file_id, content, first line) of every line content seen more than once in a file.
 
-    Lines are grouped by content with a map-side-combined aggregation, so a content repeated
-    millions of times is reduced before the shuffle; the result is usually small."""
-    rows = register.select("file_id", "line_no", _content(register).alias("_content"))
-    return (
-        rows.groupBy("file_id", "_content")
-        .agg(F.min("line_no").alias("_first"), F.count("*").alias("_n"))
-        .where(F.col("_n") > 1)
-        .drop("_n")
-    )
+def with_repeat_flag(register: DataFrame, *columns) -> DataFrame:
+    """file_id, line_no and ``columns`` of each register row, plus ``_repeated``: an earlier line of
+    the file has the same content.
 
-
-def with_repeat_flag(register: DataFrame) -> DataFrame:
-    """Register rows plus ``_repeated``: an earlier line of the file has the same content.
-    Repeated contents are broadcast when few, otherwise joined by a shuffle join whose skewed
-    partitions AQE splits."""
-    groups = broadcast_if_small(repeated_groups(register), MAX_REPEATED_GROUPS)
-    rows = register.withColumn("_content", _content(register))
+    Only hashes of the lines are shuffled, and contents that a file has once drop out of the join's small side."""
+    rows = register.select("file_id", "line_no", *columns, _content(register).alias("_content"))
+    groups = rows.groupBy("file_id", "_content").agg(F.min("line_no").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
     joined = rows.join(groups, ["file_id", "_content"], "left")
-    return joined.withColumn("_repeated", F.coalesce(F.col("line_no") > F.col("_first"), F.lit(False))).drop(
-        "_content", "_first"
-    )
+    return joined.withColumn("_repeated", F.coalesce(F.col("line_no") > F.col("_first"), F.lit(False))).drop("_content", "_first")
 
 
 def repeated_lines(register: DataFrame) -> DataFrame:
@@ -66,12 +51,13 @@ def quarantine_register_rows(bound: DataFrame, spec: CohortSpec = DEFAULT_SPEC)
     ``bound`` is the register with person keys and every register column
     (``bind_register(..., all_columns=True)``); one pass flags each row and emits its
     reasons."""
-    flagged = with_repeat_flag(bound.drop("link_type").withColumnRenamed("person_key", "_key"))
+    register = bound.drop("link_type").withColumnRenamed("person_key", "_key")
+    flagged = with_repeat_flag(register, F.col("_key").isNull().alias("_no_key"), no_title(spec).alias("_no_title"))
     reasons = F.array_compact(
         F.array(
-            F.when(F.col("_key").isNull(), F.lit("null_key")),
+            F.when(F.col("_no_key"), F.lit("null_key")),
             F.when(F.col("_repeated"), F.lit("repeated_line")),
-            F.when(no_title(spec), F.lit("no_title")),
+            F.when(F.col("_no_title"), F.lit("no_title")),
         )
     )
     return flagged.select("file_id", "line_no", F.explode(reasons).alias("reason"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quadro.operators.cohort import PERSON, consolidate, roster_columns
-from quadro.operators.sizing import broadcast_if_small
 from quadro.sources.landing import candidate_files, header_flag_columns, pick_winners
 from quadro.sources.register import REGISTER_COLUMNS, with_person_key
 from quadro.sources.metadata import write_metadata
@@ -36,7 +35,7 @@ def file_table(files: DataFrame) -> DataFrame:
     """The chosen files as a small join side: file_id, period, period_label and header flags,
     broadcast after a size check."""
     flags = header_flag_columns()
-    return broadcast_if_small(files.select("file_id", "period", "period_label", *[e.alias(n) for n, e in flags.items()]))
+    return files.select("file_id", "period", "period_label", *[e.alias(n) for n, e in flags.items()])
 
 
 def roster_for_files(register: DataFrame, files: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:

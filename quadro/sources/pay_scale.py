@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadro.functions.text import col, strip, strip_upper
-from quadro.operators.sizing import broadcast_if_small
 from quadro.spec import DEFAULT_SPEC, CohortSpec
 
 # A pay scale has one row per (category, level): a few dozen rows.
@@ -48,7 +47,7 @@ def attach_pay(df: DataFrame, scale: DataFrame, role: str = "role") -> DataFrame
     The scale is a small dimension; it is broadcast after a size check."""
     cat, lvl = role_scale_key(role)
     keyed = df.withColumns({"category": cat, "level": lvl})
-    return keyed.join(broadcast_if_small(scale, MAX_SCALE_ROWS), ["category", "level"], "left")
+    return keyed.join(scale, ["category", "level"], "left")
 
 
 def pay_scale_join(roles: DataFrame, scale: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadro.functions.text import strip
-from quadro.operators.sizing import broadcast_if_small
 from quadro.sources.landing import header_flags
 from quadro.spec import DEFAULT_SPEC, CohortSpec
 
@@ -30,7 +29,7 @@ def bind_register(
     per file), joined by a size-checked broadcast so the register is never shuffled for it.
     Only the columns the consolidation reads are kept unless ``all_columns``.
     """
-    flags = broadcast_if_small(header_flags(landing))
+    flags = header_flags(landing)
     rows = register if all_columns else register.select(*REGISTER_COLUMNS)
     return with_person_key(rows.join(flags, "file_id", "left"), spec)
 
