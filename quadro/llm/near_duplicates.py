@@ -164,7 +164,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     side = lambda x: [F.col("class").alias(x), F.col("root").alias(f"root_{x}"), F.col("size").alias(f"size_{x}"), *(F.col(c).alias(c.replace("bits", f"bits_{x}")) for c in bits)]
     rest = hits.where("root <> main").select("band", *side("a")).join(hits.select("band", *side("b")), "band")
     rest = rest.where("root_a <> root_b").where(_may_link())
-    more = _links(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets)
+    more = saved(_links(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets), "links")
     stars = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a <> b")
     roots = components(stars.unionByName(more))
 
