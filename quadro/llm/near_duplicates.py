@@ -30,8 +30,8 @@ from quadro.llm.words import U, mix, shingles
 WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 32, 4
-#: 64-bit words in the bitmap of a set.
-BITMAP = 8
+#: 64-bit words in the bitmap of a set.  More of them rule out more pairs, by the same exact bound.
+BITMAP = 32
 
 
 def _ring(x: np.ndarray) -> np.ndarray:
@@ -67,11 +67,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | U(1)
     numbers = mix(np.arange(BANDS, dtype=np.uint64) + U(77))
     for batch in batches:
-        sizes, keys, bands, maps = [], [], [], []
+        sizes, keys, bands = [], [], []
         for s in shingles(batch.column("text"), WORDS):
             sizes.append(len(s))
             keys.append(_class_key(s) if len(s) else None)
-            maps.append(_bitmap(s))
             if len(s):
                 rows = signature(s, BANDS * ROWS).astype(np.uint64).reshape(BANDS, ROWS)
                 bands.append(mix((rows * factors).sum(axis=1) + numbers).view(np.int64))
@@ -79,8 +78,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands.append(None)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-             pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(maps, pa.list_(pa.int64()))],
-            ["doc_id", "text_key", "n_shingles", "class", "bands", "bits"],
+             pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            ["doc_id", "text_key", "n_shingles", "class", "bands"],
         )
 
 
@@ -88,8 +87,9 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         sets = list(shingles(batch.column("text"), WORDS))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("class"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-            ["class", "shingles"],
+            [batch.column("class"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+             pa.array([_bitmap(s) for s in sets], pa.list_(pa.int64()))],
+            ["class", "shingles", "bits"],
         )
 
 
@@ -103,13 +103,11 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _may_link() -> F.Column:
-    """False where the sizes and bitmaps (size_a, bits_a0, ...) of two sets rule a link out."""
-    room = []
-    for x, y in ("ab", "ba"):
-        only = sum(F.bit_count(F.col(f"bits_{x}{i}").bitwiseAND(F.bitwise_not(F.col(f"bits_{y}{i}")))) for i in range(BITMAP))
-        # shared <= size - only, and a link needs shared / (both sizes - shared) >= PERCENT / 100.
-        room.append((100 + PERCENT) * (F.col(f"size_{x}") - only) >= PERCENT * (F.col("size_a") + F.col("size_b")))
-    return room[0] & room[1]
+    """False where the sizes and bitmaps (size_a, ones_a, bits_a0, ...) of two sets rule a link out."""
+    common = sum(F.bit_count(F.col(f"bits_a{i}").bitwiseAND(F.col(f"bits_b{i}"))) for i in range(BITMAP))
+    # shared <= size - (ones - common), and a link needs shared / (both sizes - shared) >= PERCENT / 100.
+    least = F.least(F.col("size_a") - F.col("ones_a"), F.col("size_b") - F.col("ones_b"))
+    return (100 + PERCENT) * (least + common) >= PERCENT * (F.col("size_a") + F.col("size_b"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -125,14 +123,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     signed = saved(
-        texts.mapInArrow(_signatures, "doc_id bigint, text_key bigint, n_shingles bigint, class binary, bands array<bigint>, bits array<bigint>"),
+        texts.mapInArrow(_signatures, "doc_id bigint, text_key bigint, n_shingles bigint, class binary, bands array<bigint>"),
         "signatures",
     )
     classes = saved(
         signed.where("class is not null").groupBy("class").agg(
             F.count("*").alias("copies"),
             F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("sample"),
-            F.first("n_shingles").alias("size"), F.first("bands").alias("bands"), F.first("bits").alias("bits"),
+            F.first("bands").alias("bands"),
         ),
         "classes",
     )
@@ -143,13 +141,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # Who shares the most buckets with others is likeliest to be similar to them.
     candidates = saved(
         classes.join(hits.groupBy("class").agg(F.sum("members").alias("company")), "class")
-        .select("class", "sample", "company", "size", *(F.col("bits")[i].alias(f"bits{i}") for i in range(BITMAP))),
+        .select("class", "sample", "company"),
         "candidates",
     )
     found = texts.withColumnRenamed("doc_id", "id").join(
         candidates.select("class", "sample"), F.col("id").eqNullSafe(F.col("sample.doc_id")) & (F.col("text_key") == F.col("sample.text_key"))
     ).dropDuplicates(["id", "text_key"])
-    sets = saved(found.select("class", "text").mapInArrow(_shingle_sets, "class binary, shingles array<bigint>"), "shingles")
+    sets = saved(found.select("class", "text").mapInArrow(_shingle_sets, "class binary, shingles array<bigint>, bits array<bigint>"), "shingles")
 
     hits = saved(hits.select("band", "class").join(candidates.select("class", "company"), "class"), "members")
     centres = hits.groupBy("band").agg(F.max(F.struct("company", "class"))["class"].alias("centre"))
@@ -160,8 +158,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     hits = hits.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     groups = hits.groupBy("band").agg(F.max(F.struct("company", "class", "root"))["root"].alias("main"), F.min("root").alias("least"), F.max("root").alias("most"))
     bits = [f"bits{i}" for i in range(BITMAP)]
-    hits = saved(hits.join(groups.where("least <> most").select("band", "main"), "band").join(candidates.select("class", "size", *bits), "class"), "apart")
-    side = lambda x: [F.col("class").alias(x), F.col("root").alias(f"root_{x}"), F.col("size").alias(f"size_{x}"), *(F.col(c).alias(c.replace("bits", f"bits_{x}")) for c in bits)]
+    maps = sets.select("class", F.size("shingles").alias("size"), *(F.col("bits")[i].alias(b) for i, b in enumerate(bits)))
+    maps = maps.withColumn("ones", sum(map(F.bit_count, bits)))
+    hits = saved(hits.join(groups.where("least <> most").select("band", "main"), "band").join(maps, "class"), "apart")
+    side = lambda x: [F.col("class").alias(x), F.col("root").alias(f"root_{x}"), F.col("size").alias(f"size_{x}"), F.col("ones").alias(f"ones_{x}"), *(F.col(c).alias(c.replace("bits", f"bits_{x}")) for c in bits)]
     rest = hits.where("root <> main").select("band", *side("a")).join(hits.select("band", *side("b")), "band")
     rest = rest.where("root_a <> root_b").where(_may_link())
     more = saved(_links(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets), "links")
