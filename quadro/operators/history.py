@@ -8,7 +8,7 @@ small window; every person-level step is an equi-join or an aggregation on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadro.functions.period import is_real_month
@@ -26,7 +26,7 @@ def period_chain(roster: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous(roster: DataFrame, cols: list[str]) -> DataFrame:
+def with_previous(roster: DataFrame, cols: list[str]) -> DataFrame:
     """Rows of each period joined to the same person's row in the previous period."""
     chain = period_chain(roster).where(F.col("previous_period").isNotNull())
     current = roster.select("period", "person_key", *cols).join(chain.select("period", "previous_period"), "period")
@@ -61,7 +61,7 @@ def joiners_and_leavers(roster: DataFrame) -> DataFrame:
 def role_changes(roster: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Persons whose role label differs from the previous period's."""
     none = spec.labels.no_role
-    pairs = _with_previous(roster, ["role"]).where(~F.col("role").eqNullSafe(F.col("previous_role")))
+    pairs = with_previous(roster, ["role"]).where(~F.col("role").eqNullSafe(F.col("previous_role")))
     change = (
         F.when(F.col("previous_role") == none, "gained").when(F.col("role") == none, "lost").otherwise("changed")
     )
@@ -70,13 +70,13 @@ def role_changes(roster: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFram
 
 def grade_progression(roster: DataFrame) -> DataFrame:
     """Persons whose grade label differs from the previous period's."""
-    pairs = _with_previous(roster, ["grade"]).where(~F.col("grade").eqNullSafe(F.col("previous_grade")))
+    pairs = with_previous(roster, ["grade"]).where(~F.col("grade").eqNullSafe(F.col("previous_grade")))
     return pairs.select("period", "person_key", "previous_grade", "grade")
 
 
 def agency_transfers(roster: DataFrame) -> DataFrame:
     """Moves between agencies (neither null nor ''), counted per (period, from, to)."""
-    pairs = _with_previous(roster, ["agency"])
+    pairs = with_previous(roster, ["agency"])
     known = (F.col("agency") != "") & (F.col("previous_agency") != "")
     moves = pairs.where(known & (F.col("agency") != F.col("previous_agency")))
     return moves.groupBy(
@@ -88,15 +88,10 @@ def _same(a: str, b: str):
     return F.col(a).eqNullSafe(F.col(b))
 
 
-def chain_positions(chain: DataFrame) -> DataFrame:
-    """period and position of each chain period, as a size-checked broadcast side."""
-    return chain.select("period", "position")
-
-
 def versions(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Collapse (period, person_key, attributes) rows into versions: maximal runs over
-    consecutive chain positions with equal attributes (nulls equal).  ``positions`` comes
-    from :func:`chain_positions`.
+    consecutive chain positions with equal attributes (nulls equal).  ``positions`` has
+    the period and position of each month in the chain.
 
     A window per person orders at most one row per period, so no partition grows with the
     data beyond the number of snapshots."""
@@ -123,36 +118,30 @@ def versions(rows: DataFrame, positions: DataFrame) -> DataFrame:
 def person_history(roster: DataFrame) -> DataFrame:
     """Versioned history of each person's roster attributes over all real-month periods."""
     rows = roster.where(is_real_month("period")).select("period", "person_key", *ATTRIBUTES)
-    return versions(rows, chain_positions(period_chain(roster)))
+    return versions(rows, period_chain(roster).select("period", "position"))
 
 
-def expand_history(history: DataFrame, pos: DataFrame) -> DataFrame:
-    """Back from versions to one row per (period, person) using chain positions (from
-    :func:`chain_positions`)."""
-    spans = (
-        history.join(pos.withColumnRenamed("period", "valid_from").withColumnRenamed("position", "_from"), "valid_from")
-        .join(pos.withColumnRenamed("period", "valid_to").withColumnRenamed("position", "_to"), "valid_to")
-    )
-    exploded = spans.select(
-        "person_key", *ATTRIBUTES, F.explode(F.sequence(F.col("_from"), F.col("_to"))).alias("position")
-    )
-    return exploded.join(pos, "position").select("period", "person_key", *ATTRIBUTES)
-
-
-def merge_history(history: DataFrame, published: DataFrame, new_periods: DataFrame) -> DataFrame:
-    """Merge newly published periods into a stored history.
-
-    ``published`` holds the roster rows of every period published so far (it defines the
-    chain), ``new_periods`` the periods being (re)merged.  Stored versions are expanded to
-    periods, the merged periods replace theirs, and versions are rebuilt; re-merging a
-    period already merged gives the same history."""
-    positions = chain_positions(period_chain(published))
-    stored = expand_history(history, positions)
-    fresh = published.join(new_periods.select("period").distinct(), "period", "left_semi").where(
-        is_real_month("period")
-    ).select("period", "person_key", *ATTRIBUTES)
-    kept = stored.join(new_periods.select("period").distinct(), "period", "left_anti")
-    return versions(kept.unionByName(fresh), positions)
+def next_versions(current: DataFrame, month: DataFrame, period: str) -> DataFrame:
+    """Versions after one more month, with their ``state``.
+
+    ``current`` has the versions that hold in the month before, ``month`` the roster rows of the new
+    one, ``period``.  A version goes on (open) while its person's attributes stay the same, and else
+    ends (closed); a changed or new person starts one."""
+    old = current.select("person_key", F.struct("valid_from", "valid_to", *ATTRIBUTES).alias("old"))
+    new = month.select("person_key", F.struct(*ATTRIBUTES).alias("new"))
+    same = F.col("old").isNotNull() & F.col("new").isNotNull()
+    for c in ATTRIBUTES:
+        same = same & _same(f"old.{c}", f"new.{c}")
+
+    def version(real: Column, state: str, start: Column, end: Column, side: str) -> Column:
+        attributes = [F.col(f"{side}.{c}").alias(c) for c in ATTRIBUTES]
+        return F.struct(real.alias("real"), F.lit(state).alias("state"), start.alias("valid_from"), end.alias("valid_to"), *attributes)
+
+    ended = version(F.col("old").isNotNull() & ~same, "closed", F.col("old.valid_from"), F.col("old.valid_to"), "old")
+    start = F.when(same, F.col("old.valid_from")).otherwise(F.lit(period))
+    held = version(F.col("new").isNotNull(), "open", start, F.lit(period), "new")
+    both = old.join(new, "person_key", "full")
+    return both.select("person_key", F.inline(F.array(ended, held))).where("real").drop("real")
 
 
 def agency_headcount_trend(roster: DataFrame) -> DataFrame:

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadro.functions.period import period_label
-from quadro.operators import approx, balance, cohort, enrich, explore, history, quality, reports, standardize
-from quadro.plans import etl
+from quadro.operators import approx, balance, careers, cohort, enrich, explore, history, quality, reports, standardize
+from quadro.plans import etl, history_table
 from quadro.session import shared_dir
 from quadro.sources import csv_files, landing, metadata, pay_scale
 from quadro.sources.register import bind_register
@@ -50,9 +49,10 @@ def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shared_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roster for jobs that read it more than once, persisted so the ETL runs once (a
-    lost executor's blocks are recomputed from the plan)."""
-    return _roster(spark, data_dir).persist()
+    """The roster for jobs that read it more than once, written once and read back."""
+    path = shared_dir(spark, "roster")
+    _roster(spark, data_dir).write.parquet(path)
+    return etl.read_roster(spark, path)
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,28 +212,28 @@ def agency_headcount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.agency_headcount_trend(_roster(spark, data_dir))
 
 
-HISTORY_SCHEMA = (
-    "person_key string, valid_from string, valid_to string, name string, agency string, grade string, "
-    "role string, has_role string"
-)
-
-
 def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the roster, then merge its periods one by one, in order, into a stored
-    history table; each merge writes a new table, which also cuts the lineage."""
+    history table; each merge writes only the versions that the month ends, extends or starts."""
     out = shared_dir(spark, "history")
     register, listing = _register(spark, data_dir), _landing(spark, data_dir)
     files = etl.winning_files(listing)
     etl.publish_roster(etl.roster_for_files(register, files), files, f"{out}/roster", f"{out}/metadata")
     roster = etl.read_roster(spark, f"{out}/roster")
     periods = [r["period"] for r in history.period_chain(roster).orderBy("position").select("period").collect()]
-    stored = spark.createDataFrame([], HISTORY_SCHEMA)
-    for i, period in enumerate(periods):
-        published = roster.where(F.col("period") <= period)
-        merged = history.merge_history(stored, published, spark.createDataFrame([(period,)], "period string"))
-        merged.write.mode("overwrite").parquet(f"{out}/history/{i:04d}")
-        stored = spark.read.schema(HISTORY_SCHEMA).parquet(f"{out}/history/{i:04d}")
-    return stored
+    for period in periods:
+        history_table.merge_month(roster, f"{out}/history", period)
+    return history_table.read_history(spark, f"{out}/history")
+
+
+def class_progression_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of people who moved up a grade since the previous period."""
+    return careers.class_progression_rate(_shared_roster(spark, data_dir))
+
+
+def role_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long role holders have held their role, per period and role level."""
+    return careers.role_tenure(_roster(spark, data_dir))
 
 
 # Dashboard load and per-value derivations.
@@ -283,10 +283,8 @@ def search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_filtered_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the filtered roster per period and read the files back as text."""
     filtered = explore.filter_roster(_enriched(spark, data_dir), **FILTER)
-    labels = filtered.select("period").distinct().withColumn("period_label", period_label("period"))
-    labels = labels.withColumn("file_name", csv_files.export_file_name())
     out = shared_dir(spark, "export")
-    csv_files.export_filtered_csv(filtered, labels, out)
+    csv_files.export_filtered_csv(filtered, out)
     return csv_files.read_export(spark, out, enrich.ENRICHED_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quadro.functions.text import strip_upper
 from quadro.operators import approx, history, reports
-from quadro.plans import etl, jobs
+from quadro.plans import etl, history_table, jobs
 from quadro.sources.tables import read_table
 from tests.conftest import rows_of_spark, sf_dir
 
@@ -49,16 +49,19 @@ def test_breakdowns_sum_to_headcount(spark):
     assert sums.where("n <> t").count() == 0
 
 
-def test_history_merged_period_by_period_equals_one_pass(spark, roster):
+def test_history_merged_month_by_month_equals_one_pass(spark, roster, tmp_path):
     published = roster.where(F.col("period").isin("202401", "202402", "202403", "202404", "202405"))
-    one_pass = history.person_history(published)
-    stored = spark.createDataFrame([], jobs.HISTORY_SCHEMA)
-    for p in ["202401", "202402", "202403", "202404", "202405"]:
-        upto = published.where(F.col("period") <= p)
-        stored = history.merge_history(stored, upto, spark.createDataFrame([(p,)], "period string")).persist()
-    assert rows_of_spark(stored) == rows_of_spark(one_pass)
-    again = history.merge_history(stored, published, spark.createDataFrame([("202403",)], "period string"))
-    assert rows_of_spark(again) == rows_of_spark(one_pass)
+    one_pass, folder = history.person_history(published), str(tmp_path / "history")
+    assert history_table.read_history(spark, folder).count() == 0
+    for p in ["202401", "202403", "202404", "202402", "202405"]:
+        history_table.merge_month(published, folder, p)
+    assert rows_of_spark(history_table.read_history(spark, folder)) == rows_of_spark(one_pass)
+    closed = {f: f.stat().st_mtime_ns for f in (tmp_path / "history").glob("merged=20240[1-4]/state=*/part-*")}
+    for p in ["202405", "202403"]:
+        history_table.merge_month(published, folder, p)
+        assert rows_of_spark(history_table.read_history(spark, folder)) == rows_of_spark(one_pass)
+        if p == "202405":
+            assert closed == {f: f.stat().st_mtime_ns for f in closed}
     overlaps = one_pass.alias("a").join(one_pass.alias("b"), "person_key").where(
         (F.col("a.valid_from") < F.col("b.valid_from")) & (F.col("a.valid_to") >= F.col("b.valid_from"))
     )
