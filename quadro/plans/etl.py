@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quadro.operators.cohort import PERSON, consolidate, roster_columns
 from quadro.sources.landing import candidate_files, header_flag_columns, pick_winners
+from quadro.sources.landing_folder import list_landing_folder, read_register_files
 from quadro.sources.register import REGISTER_COLUMNS, with_person_key
 from quadro.sources.metadata import write_metadata
 from quadro.spec import DEFAULT_SPEC, CohortSpec
@@ -86,6 +87,18 @@ def publish_roster(roster: DataFrame, files: DataFrame, roster_dir: str, metadat
     write_metadata(labels, metadata_dir)
 
 
+def publish_from_folder(
+    spark: SparkSession, folder: str, roster_dir: str, metadata_dir: str, spec: CohortSpec = DEFAULT_SPEC
+) -> None:
+    """From upload to roster: find each month's register file in a landing folder, read it out of its
+    archive, and publish the roster of every month."""
+    winners = winning_files(list_landing_folder(spark, folder, spec), spec)
+    # One row per month, kept so that no archive is listed twice.
+    chosen = winners.collect()
+    files = spark.createDataFrame(chosen, winners.schema)
+    publish_roster(roster_for_files(read_register_files(files, len(chosen), spec), files, spec), files, roster_dir, metadata_dir)
+
+
 ROSTER_SCHEMA = (
     "period_label string, file_id bigint, person_key string, name string, agency string, grade string, "
     "role string, has_role string, entry_date_text string, role_date_text string, period string"
