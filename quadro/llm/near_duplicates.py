@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadro.llm.bloom import with_possible
 from quadro.llm.components import components
 from quadro.llm.tables import column_name, join_by_key, saved
 from quadro.llm.words import U, mix, shingles
@@ -144,7 +145,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select("class", "sample", "company"),
         "candidates",
     )
-    found = texts.withColumnRenamed("doc_id", "id").join(
+    # Most texts stand for no candidate; a filter leaves them where they are.
+    samples = candidates.select(F.xxhash64("sample.doc_id", "sample.text_key").alias("key"))
+    wanted = with_possible(texts, F.xxhash64("doc_id", "text_key"), samples, "wanted").where("wanted").drop("wanted")
+    found = wanted.withColumnRenamed("doc_id", "id").join(
         candidates.select("class", "sample"), F.col("id").eqNullSafe(F.col("sample.doc_id")) & (F.col("text_key") == F.col("sample.text_key"))
     ).dropDuplicates(["id", "text_key"])
     sets = saved(found.select("class", "text").mapInArrow(_shingle_sets, "class binary, shingles array<bigint>, bits array<bigint>"), "shingles")
@@ -193,9 +197,18 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     Rows that repeat both doc_id and text stay once.  All columns are kept.
     """
     key, text_key = column_name(documents, "id_key"), column_name(documents, "text_key")
-    chosen = near_duplicates(documents).where("representative").select(
-        F.coalesce("doc_id", F.lit(-1)).alias(key), F.coalesce("text_key", F.lit(0)).alias(text_key)
+    stays, goes = column_name(documents, "stays"), column_name(documents, "goes")
+    ids = near_duplicates(documents).select(
+        F.coalesce("doc_id", F.lit(-1)).alias(key), F.coalesce("text_key", F.lit(0)).alias(text_key), "representative"
     )
-    keyed = documents.withColumn(key, F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)))
-    keyed = keyed.withColumn(text_key, F.xxhash64(F.col("text").cast("string")))
-    return keyed.join(chosen, [key, text_key], "left_semi").dropDuplicates([key, text_key]).drop(key, text_key)
+    decided = saved(ids.groupBy(key, text_key).agg(F.bool_or("representative").alias("chosen"), F.count("*").alias("copies")), "decisions")
+    hashed = F.xxhash64(key, text_key)
+    rows = documents.withColumn(key, F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)))
+    rows = rows.withColumn(text_key, F.xxhash64(F.col("text").cast("string")))
+    # Two filters settle nearly all rows in place.  Only repeated rows and the filters' false hits
+    # move to an exact join.
+    rows = with_possible(rows, hashed, decided.where("chosen").select(hashed.alias("key")), stays).where(F.col(stays))
+    rows = with_possible(rows, hashed, decided.where("not chosen or copies > 1").select(hashed.alias("key")), goes)
+    unsure = rows.where(F.col(goes)).join(decided.where("chosen").select(key, text_key), [key, text_key], "left_semi")
+    kept = rows.where(~F.col(goes)).unionByName(unsure.dropDuplicates([key, text_key]))
+    return kept.drop(key, text_key, stays, goes)

@@ -12,9 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The filter has this many blocks of four 64-bit words, 4 MB in all, whatever the list's length.
-BLOCKS = 1 << 17
-WORDS = 4
+from quadro.llm.bloom import with_possible
 
 
 def lower_ascii(text: Column) -> Column:
@@ -36,19 +34,6 @@ def canonical(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(path, r"/+\z", ""), query))
 
 
-def _bits(address: Column) -> tuple[Column, list[Column]]:
-    """The filter block of an address, and one bit in each of its words."""
-    key = F.xxhash64(address)
-    return F.shiftrightunsigned(key, 47).alias("block"), [F.shiftrightunsigned(key, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(WORDS)]
-
-
-def bloom_filter(addresses: DataFrame) -> DataFrame:
-    """(block, word0, ...) of the column ``address``: at most ``BLOCKS`` rows."""
-    block, bits = _bits(F.col("address"))
-    rows = addresses.select(block, *(F.call_function("shiftleft", F.expr("1L"), b).alias(f"word{i}") for i, b in enumerate(bits)))
-    return rows.groupBy("block").agg(*(F.bit_or(f"word{i}").alias(f"word{i}") for i in range(WORDS)))
-
-
 def filter_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """page_id, url, host, path, rule and verdict of each row of ``pages`` (page_id, url).
 
@@ -67,12 +52,8 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str,
     rows = rows.withColumns({"rule": rule, "verdict": ruled})
 
     addresses = listed.select(canonical(F.col("url").cast("string")).alias("address")).where("address is not null").distinct()
-    block, bits = _bits(F.col("address"))
-    looked_up = rows.withColumn("block", F.when(F.col("verdict").isNull(), block)).join(F.broadcast(bloom_filter(addresses)), "block", "left")
-    hit = F.lit(True)
-    for i, bit in enumerate(bits):
-        hit = hit & (F.call_function("shiftright", F.col(f"word{i}"), bit).bitwiseAND(F.lit(1)) == 1)
-    looked_up = looked_up.withColumn("possible", F.coalesce(hit, F.lit(False)))
+    key = F.xxhash64("address")
+    looked_up = with_possible(rows, F.when(F.col("verdict").isNull(), key), addresses.select(key.alias("key")), "possible")
     columns = ["page_id", "url", "host", "path", "rule"]
     sure = looked_up.where("not possible").select(*columns, F.coalesce("verdict", F.lit("allow")).alias("verdict"))
     exact = looked_up.where("possible").join(addresses.withColumn("known", F.lit(True)), "address", "left")

@@ -2,7 +2,9 @@
 
 import random
 
-from quadro.llm import near_duplicates, quality_model, url_filter, web_archive
+from pyspark.sql import functions as F
+
+from quadro.llm import bloom, near_duplicates, quality_model, url_filter, web_archive
 from quadro.llm.balanced_shards import balanced_shards
 
 
@@ -34,6 +36,20 @@ def test_components_equal_all_pairs(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values()))
 
 
+def test_full_filters_lose_no_document(spark, monkeypatch):
+    # With every bit set, each row takes the exact path.
+    def full(keys):
+        return spark.range(bloom.BLOCKS).select(F.col("id").alias("block"), F.array_repeat(F.lit(-1).cast("bigint"), bloom.WORDS).alias("words"))
+
+    text = "one two three four five six seven eight"
+    rows = [(1, text, "a"), (2, text, "b"), (3, "other", "c"), (3, "other", "c"), (4, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, stays string")
+    expected = [(1, text, "a"), (3, "other", "c"), (4, None, None)]
+    assert sorted(map(tuple, near_duplicates.without_near_duplicates(documents).collect())) == expected
+    monkeypatch.setattr(bloom, "bloom_filter", full)
+    assert sorted(map(tuple, near_duplicates.without_near_duplicates(documents).collect())) == expected
+
+
 def test_shards_are_even_and_keep_copies_together(spark, documents):
     rows = [(i, f"text {i % 150}" if i < 600 else f"single {i}") for i in range(1000)] + [(None, None), (7, "text 7"), *((i, "hot") for i in range(2000, 2500))]
     found = balanced_shards(documents(rows), 8).collect()
