@@ -236,6 +236,21 @@ def role_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.role_tenure(_roster(spark, data_dir))
 
 
+def attrition_by_entry_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people of each public-service entry year have left the cohort."""
+    return careers.attrition_by_entry_year(_shared_roster(spark, data_dir))
+
+
+def progression_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which each current member may move up a grade."""
+    return careers.progression_calendar(_shared_roster(spark, data_dir))
+
+
+def career_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and share of role holders of every career in the register, per period."""
+    return careers.career_comparison(etl.bind_file_rows(_register(spark, data_dir), etl.winning_files(_landing(spark, data_dir))))
+
+
 # Dashboard load and per-value derivations.
 
 def load_enriched_roster(spark: SparkSession, data_dir: str) -> DataFrame:
