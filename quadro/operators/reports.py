@@ -9,6 +9,7 @@ aggregated rows (one row per period and key value), never over roster rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -168,3 +169,24 @@ def role_rate_by_agency(
     agg = agg.withColumn("pct", pct(F.col("with_role"), F.col("total"))).where(F.col("total") >= min_n)
     ranked = _rank_within(agg, by, [F.desc("pct"), F.asc("agency")], "rate_rank")
     return ranked.where(F.col("rate_rank") <= k)
+
+
+def dashboard_report(r: DataFrame, movements: DataFrame, k: int = 10, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """All dashboard counts of every period in one table: report, item, split and n.
+
+    ``movements`` are the entries and departures per year (period, year, movement, n)."""
+    kpis = headcount_kpis(r, spec=spec).unpivot(["period"], ["total", "with_role"], "item", "n")
+    parts = [
+        ("headcount_kpis", kpis, "item", None),
+        ("distinct_agencies", distinct_agencies(r).withColumnRenamed("agencies", "n"), None, None),
+        ("top_agencies_by_role", top_agencies_by_role(r, k), "agency", "has_role"),
+        ("grade_by_role", grade_by_role(r), "grade", "has_role"),
+        ("class_by_role", class_by_role(r, spec=spec), "career_class", "has_role"),
+        ("entries_by_year", entries_by_year(r, spec=spec), "entry_year", None),
+        ("role_type_share", role_type_share(r, spec=spec), "role_type", None),
+        ("role_level_histogram", role_level_histogram(r, spec=spec), "role_level_label", None),
+        ("balance_long", movements, "year", "movement"),
+    ]
+    text = lambda name: F.col(name).cast("string") if name else F.lit("")
+    tables = [t.select("period", F.lit(report).alias("report"), text(item).alias("item"), text(split).alias("split"), "n") for report, t, item, split in parts]
+    return reduce(DataFrame.unionByName, tables)

@@ -17,7 +17,7 @@ from quadro.plans import etl, history_table
 from quadro.session import shared_dir
 from quadro.sources import csv_files, landing, metadata, pay_scale
 from quadro.sources.register import bind_register
-from quadro.sources.tables import read_table
+from quadro.sources.tables import read_or_empty, read_table
 from quadro.spec import DEFAULT_TITLE
 
 # Report parameters.
@@ -29,6 +29,7 @@ RATE_K = 15
 SINCE_YEAR = 2010
 SEARCH_PATTERN = "coordena|^especial"
 FILTER = {"has_role": "Sim", "career_class": "ESPECIAL"}
+DEPARTURE_SCHEMA = "line_no bigint, ano string, cargo string, quantidade_de_desligamentos string"
 COHORT_TITLES = [DEFAULT_TITLE, "ENGENHEIRO", "CONTADOR"]
 
 
@@ -404,3 +405,11 @@ def attrition_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.balance_long(yearly_balance(spark, data_dir))
 
+
+def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole dashboard of every period, from the register; a missing departures sheet counts as empty."""
+    roster = enrich.null_tokens(_shared_roster(spark, data_dir), enrich.ROSTER_BASE)
+    enriched = enrich.enrich_roster(roster)
+    sheet = read_or_empty(spark, f"{data_dir}/departure_rows.parquet", DEPARTURE_SCHEMA)
+    movements = balance.balance_long(balance.yearly_balance(enriched, balance.scan_departures(sheet), SINCE_YEAR))
+    return reports.dashboard_report(enriched, movements, TOP_K_BY_ROLE)
