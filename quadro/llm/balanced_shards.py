@@ -2,9 +2,10 @@
 
 Documents with the same text are linked.  Each starts in the shard of its own hash.  In every
 round the documents of a group move to the shard that most of their neighbours are in and that has
-room for them.  Moves are granted by priority, largest groups first, up to each shard's quota.  Documents
-without links, and those that found no room, then fill the places that are left, so that no two
-shards differ by more than one row.
+room for them.  Moves are granted to the largest groups first, up to each shard's quota; the others
+ask their next shard.  At the end no waiting group would fit into any shard.  Documents without links,
+and groups that found no room, then fill the places that are left, so that no two shards differ by more
+than one row.
 
 Linked documents that stand in the same shard behave alike, so a round works on one row for each
 group.  A group larger than a shard is split into parts that fit.
@@ -12,48 +13,77 @@ group.  A group larger than a shard is split into parts that fit.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadro.llm.tables import join_by_key, saved
 
+#: In the last round, groups that their shard refuses take any place that they fit in.
 ROUNDS = 8
-#: Priorities within a power of two of the group size; moves are granted by whole levels.
-LEVELS = 32
 #: Documents are numbered within this many ranges of group keys times as many hash buckets.
 BUCKETS = 64
 
 
-def _grant(wishes: list, room: list[int]) -> list[tuple[int, int]]:
-    """The (shard, level) moves that fit, in order of priority; ``room`` is updated."""
-    granted = []
-    for shard, level, rows in sorted((r.want, r.level, r.rows) for r in wishes):
-        if rows <= room[shard]:
-            room[shard] -= rows
-            granted.append((shard, level))
-    return granted
+def _grant(wishes: list, room: list[int], last: bool) -> tuple[list[tuple], bool]:
+    """Moves (want, members, shards, ends) for ``wishes`` (want, members, groups), and whether to go on.
+
+    Of the groups with a wish, those up to the first end move to the first shard, and so on.  Refused
+    groups hold places elsewhere against smaller ones, and take them if this is the ``last`` round.
+    ``room`` is updated.
+    """
+    moves, held = [], [0] * len(room)
+    for members, same in groupby(sorted(wishes, key=lambda r: (-r.members, r.want)), key=lambda r: r.members):
+        refused = []
+        for want, groups in [(r.want, r.groups) for r in same]:
+            fit = min(groups, room[want] // members)
+            room[want] -= fit * members
+            moves.append((want, members, [want], [fit]))
+            if fit < groups:
+                refused.append((moves[-1], groups))
+        for (_, _, shards, ends), groups in refused:
+            over = ends[-1]
+            for shard in sorted((s for s, free in enumerate(room) if free >= members), key=room.__getitem__):
+                fit = min(groups - over, room[shard] // members)
+                over += fit
+                room[shard] -= fit * members
+                if last:
+                    shards.append(shard)
+                    ends.append(over)
+                else:
+                    held[shard] += fit * members
+    room[:] = map(sum, zip(room, held, strict=True))
+    return moves, any(held)
 
 
 def _propagate(groups: DataFrame, room: list[int]) -> DataFrame:
     """groups (unit, members, neighbours: shards by votes) with the shard that each moves to, or null."""
     spark, shards = groups.sparkSession, len(room)
     waiting, placed = groups, None
+    wish = ["want", "members"]
+    before = Window.partitionBy(*wish).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    within = F.row_number().over(Window.partitionBy(*wish, "bucket").orderBy("unit"))
     for turn in range(ROUNDS):
         places = F.array(*map(F.lit, room))
         anywhere = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda i: ((i + F.pmod("unit", F.lit(shards))) % shards).cast("int"))
         choices = F.filter(F.concat("neighbours", anywhere), lambda s: F.get(places, s) >= F.col("members"))
-        size = F.floor(F.log2("members")).cast("int")
-        level = (63 - size) * LEVELS + F.pmod(F.xxhash64("unit", F.lit(turn)), F.lit(LEVELS)).cast("int")
-        asked = waiting.withColumn("want", F.get(choices, F.lit(0))).withColumn("level", level)
-        wishes = asked.where("want is not null").groupBy("want", "level").agg(F.sum("members").alias("rows")).collect()
-        granted = _grant(wishes, room)
-        if not granted:
+        asked = waiting.withColumn("want", F.get(choices, F.lit(0))).withColumn("bucket", F.shiftrightunsigned("unit", 58))
+        counts = asked.where("want is not null").groupBy(*wish, "bucket").agg(F.count("*").alias("groups"))
+        wishes = counts.groupBy(*wish).agg(F.sum("groups").alias("groups")).collect()
+        if not wishes:
             break
-        moves = spark.createDataFrame([(*g, True) for g in granted], "want int, level int, moves boolean")
-        asked = saved(asked.join(F.broadcast(moves), ["want", "level"], "left"), "moves")
-        moved = asked.where("moves").select("unit", "members", F.col("want").alias("shard"))
+        moves, more = _grant(wishes, room, turn == ROUNDS - 1)
+        moves = spark.createDataFrame(moves, "want int, members bigint, shards array<int>, ends array<bigint>")
+        counts = counts.select(*wish, "bucket", F.coalesce(F.sum("groups").over(before), F.lit(0)).alias("before"))
+        asked = asked.withColumn("within", within).join(counts, [*wish, "bucket"], "left").join(F.broadcast(moves), wish, "left")
+        passed = F.size(F.filter("ends", lambda end: end < F.col("before") + F.col("within")))
+        asked = saved(asked.select("unit", "members", "neighbours", F.get("shards", passed).alias("shard")), "moves")
+        moved = asked.where("shard is not null").select("unit", "members", "shard")
         placed = moved if placed is None else placed.unionByName(moved)
-        waiting = asked.where("moves is null").select("unit", "members", "neighbours")
+        waiting = asked.where("shard is null").drop("shard")
+        if not more:
+            break
     left = waiting.select("unit", "members", F.lit(None).cast("int").alias("shard"))
     return left if placed is None else placed.unionByName(left)
 
@@ -84,8 +114,10 @@ def balanced_shards(documents: DataFrame, shards: int) -> DataFrame:
 
     first = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
     votes = nodes.groupBy("unit", first.alias("shard")).agg(F.count("*").alias("votes"))
+    # A hash decides between equal votes, so that no shard is asked more than others.
+    vote = F.struct("votes", F.xxhash64("unit", "shard").alias("tie"), "shard")
     groups = votes.groupBy("unit").agg(
-        F.sum("votes").alias("members"), F.sort_array(F.collect_list(F.struct("votes", "shard")), asc=False)["shard"].alias("neighbours")
+        F.sum("votes").alias("members"), F.sort_array(F.collect_list(vote), asc=False)["shard"].alias("neighbours")
     ).where("members > 1")
     free = list(room)
     labels = _propagate(saved(groups, "groups"), free)

@@ -67,6 +67,15 @@ def test_shards_are_even_and_keep_copies_together(spark, documents):
     assert balanced_shards(documents([(1, "x")]).limit(0), 8).count() == 0
 
 
+def test_no_group_is_split_while_it_fits_somewhere(spark, documents):
+    texts = [f"{size} {i}" for size, groups in ((100, 6), (9, 40), (2, 3000)) for i in range(groups) for _ in range(size)]
+    rows = list(enumerate([*texts, *(f"single {i}" for i in range(40))]))
+    shards = {}
+    for r in balanced_shards(documents(rows), 8).collect():
+        shards.setdefault(rows[r.doc_id][1], set()).add(r.shard)
+    assert [t for t, s in shards.items() if len(s) > 1] == []
+
+
 def test_archives_index_and_look_up(spark, tmp_path):
     long = "<p>é\r\n\r\n</p>" * 200
     rows = [(1, "http://a.org/x", long), (2, "http://b.a.org/", long), (3, None, "small"), (4, "http://a.org/x", "small"), (None, "bad url\n", None)]
