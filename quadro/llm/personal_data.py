@@ -25,6 +25,19 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+LEAST_IBAN_CHARS = 15
+#: Characters of an account number by its country code.
+IBAN_CHARS = {
+    code: int(chars)
+    for chars, codes in (x.split(":") for x in (
+        "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+        "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG",
+        "25:AO CV GW LY MZ PT ST", "26:DZ IR IS TR", "27:BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        "28:AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+        "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU",
+    ))
+    for code in codes.split()
+}
 SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 #: What a valid span of each kind scores by itself, and the words nearby that add to it.
 CONTEXT = {
@@ -63,6 +76,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, over
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Words in capitals and numbers may stand around an account number, so it ends at the word border
+    that its country's length asks for, or for an unknown code at the last one where its check digits agree."""
+    at = 0
+    while m := IBAN.search(text, at):
+        at = m.start() + 1
+        for border in re.finditer(r"(?= )|\Z", m[0]):
+            account = m[0][: border.start()].replace(" ", "")
+            if len(account) >= LEAST_IBAN_CHARS and len(account) == IBAN_CHARS.get(account[:2], len(account)) and mod_97(account):
+                at = m.start() + border.start()
+        if at > m.start() + 1:
+            yield m.start(), at
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     """Valid spans of all kinds, leftmost first within each kind and without overlaps in it."""
     if "@" in text:
@@ -79,9 +106,7 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 9 <= sum("0" <= c <= "9" for c in m[0]) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in IBAN.finditer(text):
-        if mod_97(m[0].replace(" ", "")):
-            yield "iban", m.start(), m.end()
+    yield from (("iban", *span) for span in _accounts(text))
     yield from (("ssn", m.start(), m.end()) for m in SSN.finditer(text))
 
 

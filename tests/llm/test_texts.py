@@ -92,6 +92,15 @@ def test_context_decides_on_ambiguous_numbers():
     assert personal_data.find_spans("DE88 3704 0044 0532 0130 00") == []
 
 
+def test_accounts_are_found_among_capitals_and_numbers():
+    german, british, norwegian, other = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947", "DZ58 0002 1000 0111 3000 0005 70"
+    for text in (f"{german} BIC COBADEFFXXX", f"REF AB12 {german} 2024", f"{german} {british} {norwegian} EUR 100", f"TO {other} FROM {british} NOW"):
+        masked = text
+        for account in (german, british, norwegian, other):
+            masked = masked.replace(account, "[IBAN]")
+        assert personal_data.mask(text) == masked
+
+
 def test_masking_keeps_rows_and_columns(spark, documents):
     rows = documents([(1, "mail a@b.org or 1.2.3.4"), (None, None), (2, ""), (2, "")])
     masked = personal_data.mask_personal_data(rows)
