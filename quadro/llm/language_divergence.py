@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadro.llm.words import SPACE, U, run_hashes, slices, windows, words
@@ -20,13 +20,13 @@ from quadro.llm.words import SPACE, U, run_hashes, slices, windows, words
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 WINDOW = 8
-#: Languages with a reference: those with the most words, so that odd labels take no room.
-LANGUAGES = 32
 #: Words are counted in this many hash bins; the fullest bins of a language are its common words.
 BINS, COMMON = 8192, 60
 #: Guards and limits of the two comparisons.
 LEAST_CHARS, FARTHEST_CHARS = 200, 0.28
 LEAST_COUNTED, FARTHEST_WORDS = 80, 0.45
+#: Texts whose common words are counted at a time.
+BLOCK_TEXTS = 256
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 #: Kinds of characters: white space, small and capital letters, digits, and kinds of punctuation.
@@ -74,25 +74,34 @@ def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield flush()
 
 
-def language_references(documents: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(common word bins, their shares and the rest's, shares of character kinds) of each language.
+def language_references(documents: DataFrame) -> tuple[list[np.ndarray], list[tuple[np.ndarray, np.ndarray]]]:
+    """Shares of character kinds, and (common word bins, their shares and the rest's), of the languages.
 
-    Counted over all ``documents`` (lang, text); rows with a null lang count as one more language.
+    Counted over all ``documents`` (lang, text); rows with a null lang count as one more language.  A
+    language has a reference for each comparison whose minimum length its texts together reach, so
+    no text is compared with other languages only.
     """
     counts = documents.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     counts = counts.mapInArrow(_corpus_counts, "lang string, bin bigint, n bigint").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
-    packed = counts.groupBy("lang").agg(F.sum("n").alias("all"), F.collect_list(F.struct("bin", "n")).alias("bins"))
-    out = []
-    for row in packed.orderBy(F.desc("all"), "lang").limit(LANGUAGES).collect():
-        n = np.zeros(BINS + KINDS)
-        for at, count in row.bins:
-            n[at] = count
-        if n[:BINS].sum() == 0:
-            continue
-        common = np.sort(np.argsort(-n[:BINS], kind="stable")[:COMMON])
-        shares = np.append(n[common], n[:BINS].sum() - n[common].sum()) / n[:BINS].sum()
-        out.append((common, shares, n[BINS:] / n[BINS:].sum()))
-    return out
+    word = F.col("bin") < BINS
+    rank = F.row_number().over(Window.partitionBy("lang", word).orderBy(F.desc("n"), "bin"))
+    item = F.struct("bin", "n")
+    packed = counts.withColumn("rank", rank).groupBy("lang").agg(
+        F.coalesce(F.sum(F.when(word, F.col("n"))), F.lit(0)).alias("words"),
+        F.sort_array(F.collect_list(F.when(word & (F.col("rank") <= COMMON), item))).alias("common"),
+        F.collect_list(F.when(~word, item)).alias("kinds"),
+    )
+    by_kinds, by_words = [], []
+    for row in packed.orderBy("lang").toLocalIterator():
+        kinds = np.zeros(KINDS)
+        for at, count in row.kinds:
+            kinds[at - BINS] = count
+        if kinds.sum() >= LEAST_CHARS:
+            by_kinds.append(kinds / kinds.sum())
+        if row.words >= LEAST_COUNTED:
+            common, n = np.array(row.common, np.int64).T
+            by_words.append((common, np.append(n, row.words - n.sum()) / row.words))
+    return by_kinds, by_words
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -134,10 +143,16 @@ def judge_texts(documents: DataFrame) -> DataFrame:
     char_distance and word_distance (null under the minimum length) and kept.  A null text counts as
     empty and fails.  Other columns are ignored; repeated rows stay.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(language_references(documents))
+    by_kinds, by_words = language_references(documents)
+    # Bins that are common in any language get a column each, and all others share the last.
+    union = np.unique(np.concatenate([np.zeros(0, np.int64), *(common for common, _ in by_words)]))
+    by_words = [(np.searchsorted(union, common), shares) for common, shares in by_words]
+    sent = documents.sparkSession.sparkContext.broadcast((by_kinds, by_words, union))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        references = sent.value
+        by_kinds, by_words, union = sent.value
+        column = np.full(BINS, len(union))
+        column[union] = np.arange(len(union))
         for batch in batches:
             counts, far = [], []
             for _, data, borders in slices(batch.column("text")):
@@ -151,14 +166,17 @@ def judge_texts(documents: DataFrame) -> DataFrame:
             for kinds, bins, at in _histograms(batch.column("text")):
                 size, total = np.diff(at), kinds.sum(axis=1)
                 best = np.full((2, len(size)), 2.0)
-                for common, shares, kind_shares in references:
-                    best[0] = np.minimum(best[0], distance(kinds / np.maximum(total, 1)[:, None], kind_shares))
-                    place = np.full(BINS, COMMON)
-                    place[common] = np.arange(len(common))
-                    text = np.repeat(np.arange(len(size)), size)
-                    n = np.bincount(text * (COMMON + 1) + place[bins], minlength=len(size) * (COMMON + 1)).reshape(-1, COMMON + 1)
-                    n = np.column_stack([n[:, : len(common)], n[:, COMMON]])
-                    best[1] = np.minimum(best[1], distance(n / np.maximum(size, 1)[:, None], shares))
+                for shares in by_kinds:
+                    best[0] = np.minimum(best[0], distance(kinds / np.maximum(total, 1)[:, None], shares))
+                for first in range(0, len(size), BLOCK_TEXTS):
+                    block = size[first : first + BLOCK_TEXTS]
+                    text = np.repeat(np.arange(len(block)), block) * (len(union) + 1)
+                    n = np.bincount(text + column[bins[at[first] : at[first + len(block)]]], minlength=len(block) * (len(union) + 1)).reshape(len(block), -1)
+                    nearest = best[1, first : first + len(block)]
+                    for common, shares in by_words:
+                        own = n[:, common]
+                        own = np.column_stack([own, block - own.sum(axis=1)]) / np.maximum(block, 1)[:, None]
+                        np.minimum(nearest, distance(own, shares), out=nearest)
                 best[0, (total < LEAST_CHARS) | (best[0] > 1)] = np.nan
                 best[1, (size < LEAST_COUNTED) | (best[1] > 1)] = np.nan
                 far.append(best)

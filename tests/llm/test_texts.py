@@ -127,6 +127,17 @@ def test_text_counts_equal_plain_ones(spark):
     assert language_divergence.judge_texts(frame.limit(0)).count() == 0
 
 
+def test_every_language_has_a_reference(spark):
+    # Made-up languages of 40 words each; the last ones have the fewest texts.
+    rng = random.Random(9)
+    rows = []
+    for lang in range(40):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)]
+        rows += [(len(rows) + i, f"l{lang}", " ".join(rng.choices(words, k=200))) for i in range(3 if lang < 32 else 2)]
+    found = language_divergence.judge_texts(spark.createDataFrame(rows, "doc_id bigint, lang string, text string")).collect()
+    assert len(found) == len(rows) and all(r.kept and r.word_distance < 0.3 for r in found)
+
+
 @needs_vocabulary
 def test_automaton_encodes_as_the_library_does(spark, documents):
     tokenizer, automaton = library(), TokenAutomaton(open(VOCABULARY, encoding="utf-8").read())
