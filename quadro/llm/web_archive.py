@@ -29,9 +29,14 @@ END = b"\r\n\r\n"
 NO_ID = -(1 << 63)
 
 
+def stored_url(url: Column) -> Column:
+    """``url`` as a record's header can hold it: without spaces and control characters."""
+    return F.regexp_replace(F.coalesce(url.cast("string"), F.lit("")), r"[\x00-\x20]", "%20")
+
+
 def sort_key(url: Column) -> Column:
     """``http://www.example.org/a?b`` as ``org,example,www)/a?b``; the fragment is dropped."""
-    after = F.regexp_replace(F.regexp_replace(F.coalesce(url, F.lit("")), r"\A[^:/?#]*://", ""), r"#(?s:.*)\z", "")
+    after = F.regexp_replace(F.regexp_replace(stored_url(url), r"\A[^:/?#]*://", ""), r"#(?s:.*)\z", "")
     host = F.lower(F.regexp_extract(after, r"\A[^/?]*", 0))
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), F.substring(after, F.length(host) + 1, F.length(after)))
 
@@ -44,8 +49,7 @@ def write_archives(pages: DataFrame, path: str, captured: str = "2024-01-01T00:0
     page_id comes after all others, and rows that repeat the largest are all responses.  Other columns are ignored.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    url = F.regexp_replace(F.coalesce(F.col("url").cast("string"), F.lit("")), r"[\x00-\x20]", "%20")
-    rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), url.alias("url"), html.alias("html"))
+    rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), stored_url(F.col("url")).alias("url"), html.alias("html"))
     rows = rows.withColumns({"digest": F.sha1(F.col("html").cast("binary")), "bytes": F.octet_length("html")})
     large = F.col("bytes") >= LEAST_REVISIT_BYTES
     copies = rows.where(large).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")

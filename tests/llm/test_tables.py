@@ -90,6 +90,7 @@ def test_archives_index_and_look_up(spark, tmp_path):
     assert [c["page_id"] for c, _ in hits] == [1, 4]
     assert web_archive.parse_record(hits[1][1])[2] == b"small"
     assert not list(web_archive.look_up(spark, str(tmp_path / "index"), "http://c.org/"))
+    assert [c["url"] for c, _ in web_archive.look_up(spark, str(tmp_path / "index"), "bad url\n")] == ["bad%20url%20"]
 
 
 def test_rules_then_list(spark):
