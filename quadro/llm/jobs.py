@@ -1,7 +1,7 @@
 """One job for each corpus operator: read a data folder's tables, apply it, return its digest.
 
 A data folder holds ``documents`` (doc_id, text), ``benchmark`` (item_id, text), ``labels``
-(doc_id, quality) and ``pages`` (page_id, url, html) as Parquet.
+(doc_id, quality) and ``pages`` (page_id, url, html) as Parquet.  The last three jobs take their table itself.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from quadro.llm import benchmark_leaks as leaks
 from quadro.llm import balanced_shards as sharding
-from quadro.llm import bpe_automaton, language_divergence, personal_data, quality_model, token_files, url_filter, web_archive
+from quadro.llm import bpe_automaton, chat_format, hard_negatives, language_divergence, merkle_manifest, personal_data, quality_model, token_files, url_filter, web_archive
 from quadro.llm import near_duplicates as duplicates
 from quadro.llm.personal_data import ALWAYS
+from quadro.llm.tables import saved
 from quadro.session import shared_dir
 
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: Documents that score at least this are taken for good ones.
 GOOD_SCORE = 0.3
 SHARDS = 40
@@ -116,3 +118,25 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     thin = pages.where(F.length(F.regexp_replace("html", "<[^>]*>", "")) < THIN_CHARS).select("url")
     return url_filter.filter_urls(pages, thin, URL_RULES).drop("url")
+
+
+def received_documents(documents: DataFrame) -> DataFrame:
+    """Check each document's text as it was received (``received``) against the manifest of all documents."""
+    received = merkle_manifest.leaf_hash([*MANIFEST_FIELDS[:-1], "received"])
+    found = merkle_manifest.merkle_manifest(documents, "lang", "doc_id", MANIFEST_FIELDS, {"received": received})
+    proof = F.array_join(F.transform("siblings", lambda s: F.concat(s["before"], s["after"])), "")
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"),
+        merkle_manifest.folded(F.col("received"), F.col("siblings")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def chat_texts(conversations: DataFrame) -> DataFrame:
+    """Format all conversations, and read turns and learned texts back from the result."""
+    formatted = saved(chat_format.format_conversations(conversations), "chats")
+    return chat_format.conversation_digests(formatted)
+
+
+def negatives_of_anchors(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
