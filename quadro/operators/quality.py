@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quadro.functions.text import quote, strip, strip_upper
 from quadro.operators.cohort import is_cohort_row
 from quadro.operators.reports import BY, pct
+from quadro.sources.register import bind_register
 from quadro.spec import DEFAULT_SPEC, CohortSpec
 
 
@@ -45,14 +46,14 @@ def repeated_lines(register: DataFrame) -> DataFrame:
     return with_repeat_flag(register).where("_repeated").select("file_id", "line_no")
 
 
-def quarantine_register_rows(bound: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per (file_id, line_no, reason): 'null_key', 'repeated_line', 'no_title'.
+def split_register(register: DataFrame, landing: DataFrame, clean: str, quarantine: str, spec: CohortSpec = DEFAULT_SPEC) -> None:
+    """Write the register's rows to two tables: those that consolidation can use, and all others with a column
+    ``reasons`` ('null_key', 'repeated_line', 'no_title').
 
-    ``bound`` is the register with person keys and every register column
-    (``bind_register(..., all_columns=True)``); one pass flags each row and emits its
-    reasons."""
-    register = bound.drop("link_type").withColumnRenamed("person_key", "_key")
-    flagged = with_repeat_flag(register, F.col("_key").isNull().alias("_no_key"), no_title(spec).alias("_no_title"))
+    The quarantine is written first, from one pass over the lines' hashes; the clean register is what it lacks.
+    Lines that share their file and number are copies, and all of them stay together."""
+    bound = bind_register(register, landing, spec, all_columns=True).drop("link_type").withColumnRenamed("person_key", "_key")
+    flagged = with_repeat_flag(bound, F.col("_key").isNull().alias("_no_key"), no_title(spec).alias("_no_title"))
     reasons = F.array_compact(
         F.array(
             F.when(F.col("_no_key"), F.lit("null_key")),
@@ -60,12 +61,15 @@ def quarantine_register_rows(bound: DataFrame, spec: CohortSpec = DEFAULT_SPEC)
             F.when(F.col("_no_title"), F.lit("no_title")),
         )
     )
-    return flagged.select("file_id", "line_no", F.explode(reasons).alias("reason"))
+    lines = ["file_id", "line_no"]
+    spark, faulty = register.sparkSession, flagged.select(*lines, reasons.alias("reasons")).where(F.size("reasons") > 0)
+    register.join(faulty.groupBy(*lines).agg(F.first("reasons").alias("reasons")), lines).write.parquet(quarantine)
+    register.join(spark.read.parquet(quarantine).select(*lines).distinct(), lines, "left_anti").write.parquet(clean)
 
 
-def clean_register_rows(register: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Register rows with no quarantine reason (the quarantined rows are kept apart)."""
-    return register.join(quarantine.select("file_id", "line_no").distinct(), ["file_id", "line_no"], "left_anti")
+def reasons(quarantine: DataFrame) -> DataFrame:
+    """One row per (file_id, line_no, reason) of a quarantine."""
+    return quarantine.select("file_id", "line_no", F.explode("reasons").alias("reason"))
 
 
 def register_quality_profile(bound: DataFrame, register: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:

@@ -26,22 +26,20 @@ def bind_file_rows(register: DataFrame, files: DataFrame, spec: CohortSpec = DEF
     """Register rows of the given files only, with person_key, link_type, period and label.
 
     ``files`` has one row per chosen file (file_id, period, period_label, header).  One
-    broadcast join, after a size check, both drops every other file's rows and binds each
-    row to its file's header flags."""
+    join both drops every other file's rows and binds each row to its file's header flags."""
     reg = register.select(*REGISTER_COLUMNS).join(file_table(files), "file_id", "inner")
     return with_person_key(reg, spec)
 
 
 def file_table(files: DataFrame) -> DataFrame:
-    """The chosen files as a small join side: file_id, period, period_label and header flags,
-    broadcast after a size check."""
+    """The chosen files as a small join side: file_id, period, period_label and header flags."""
     flags = header_flag_columns()
     return files.select("file_id", "period", "period_label", *[e.alias(n) for n, e in flags.items()])
 
 
 def roster_for_files(register: DataFrame, files: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
-    """One roster row per cohort person of each given file, tagged with its period.  The
-    file table is size-checked once and serves both the register join and the period tags."""
+    """One roster row per cohort person of each given file, tagged with its period.
+    The file table serves both the register join and the period tags."""
     small = file_table(files)
     bound = with_person_key(register.select(*REGISTER_COLUMNS).join(small, "file_id", "inner"), spec)
     people = consolidate(bound, spec)
@@ -72,9 +70,12 @@ def multi_cohort_roster(
 def publish_roster(roster: DataFrame, files: DataFrame, roster_dir: str, metadata_dir: str) -> None:
     """Write the roster as Parquet partitioned by period, replacing only the periods present,
     then the metadata of each period of ``files`` that now has roster rows.  A period with
-    an empty cohort has no rows, so nothing is written for it."""
+    an empty cohort has no rows, so nothing is written for it.
+
+    Rows are dealt out by period before the write, large periods to several tasks, so that each period
+    gets a few files of bounded size."""
     (
-        roster.write.mode("overwrite")
+        roster.hint("rebalance", "period").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(roster_dir)

@@ -34,7 +34,8 @@ def merge_month(roster: DataFrame, folder: str, period: str) -> None:
         if month < period:
             continue
         before = f"{folder}/merged={months[i - 1]}/state=open"
-        current = spark.read.schema(VERSION_SCHEMA).parquet(before) if i else spark.createDataFrame([], VERSION_SCHEMA)
+        # A month without people has no open versions.
+        current = read_or_empty(spark, before, VERSION_SCHEMA) if i else spark.createDataFrame([], VERSION_SCHEMA)
         versions = next_versions(current, roster.where(F.col("period") == month), month)
         versions.write.mode("overwrite").partitionBy("state").parquet(f"{folder}/merged={month}")
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadro.operators import approx, balance, careers, cohort, enrich, explore, history, quality, reports, standardize
+from quadro.operators import approx, balance, careers, cohort, enrich, explore, filter_cube, history, quality, reports, standardize
 from quadro.plans import etl, history_table
 from quadro.session import shared_dir
 from quadro.sources import csv_files, landing, metadata, pay_scale
@@ -178,8 +178,10 @@ def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 # Validation of the register.
 
 def quarantine_register_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    bound = bind_register(_register(spark, data_dir), _landing(spark, data_dir), all_columns=True)
-    return quality.quarantine_register_rows(bound)
+    """Write the clean register and the quarantined rows apart, and return why rows are quarantined."""
+    path = shared_dir(spark, "register")
+    quality.split_register(_register(spark, data_dir), _landing(spark, data_dir), f"{path}/clean", f"{path}/quarantine")
+    return quality.reasons(spark.read.parquet(f"{path}/quarantine"))
 
 
 def register_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,6 +408,14 @@ def balance_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.balance_long(yearly_balance(spark, data_dir))
 
 
+def kpis_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the headline figures of every filter choice as a table, a folder for each period, and read it back."""
+    path = shared_dir(spark, "kpis")
+    figures = filter_cube.kpis_by_filter(_enriched(spark, data_dir))
+    figures.hint("rebalance", "period").write.partitionBy("period").parquet(path)
+    return spark.read.schema(figures.schema).parquet(path).select(*figures.columns)
+
+
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole dashboard of every period, from the register; a missing departures sheet counts as empty."""
     roster = enrich.null_tokens(_shared_roster(spark, data_dir), enrich.ROSTER_BASE)

@@ -26,7 +26,7 @@ def bind_register(
     person_key is the person id when the file's header has ID_SERVIDOR_PORTAL, else the name;
     link_type is the stripped link code, or the default code for every row of a file whose
     header lacks COD_TIPO_VINCULO.  The per-file flags come from the landing listing (one row
-    per file), joined by a size-checked broadcast so the register is never shuffled for it.
+    per file), small enough for a join that leaves the register where it is.
     Only the columns the consolidation reads are kept unless ``all_columns``.
     """
     flags = header_flags(landing)
