@@ -19,6 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadro.llm.bloom import with_possible
+from quadro.llm.tables import join_by_key, saved
+
 #: Smaller payloads are always stored whole.
 LEAST_REVISIT_BYTES = 1000
 #: Records in a file, so that a reader can hold one.
@@ -41,6 +44,12 @@ def sort_key(url: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), F.substring(after, F.length(host) + 1, F.length(after)))
 
 
+def _with_original(rows: DataFrame, copies: DataFrame, total: int) -> DataFrame:
+    """``rows`` with the page_id of the response that has their payload, if any, and whether they revisit it."""
+    found = join_by_key(rows, copies, "digest", "copies", total, "left").drop("copies")
+    return found.withColumn("revisit", F.coalesce(F.col("original") != F.coalesce("page_id", F.lit(NO_ID)), F.lit(False)))
+
+
 def write_archives(pages: DataFrame, path: str, captured: str = "2024-01-01T00:00:00Z") -> None:
     """Write one record for each row of ``pages`` (page_id, url, html) to WARC files in ``path``.
 
@@ -51,12 +60,19 @@ def write_archives(pages: DataFrame, path: str, captured: str = "2024-01-01T00:0
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), stored_url(F.col("url")).alias("url"), html.alias("html"))
     rows = rows.withColumns({"digest": F.sha1(F.col("html").cast("binary")), "bytes": F.octet_length("html")})
-    large = F.col("bytes") >= LEAST_REVISIT_BYTES
-    copies = rows.where(large).groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
-    # Small payloads never match, and their page_id keeps equal ones from meeting in one task.
-    rows = rows.withColumn("match", F.when(large, F.col("digest")).otherwise(F.concat_ws(":", F.lit("small"), "page_id", "digest")))
-    rows = rows.join(copies.select(F.col("digest").alias("match"), "original"), "match", "left")
-    rows = rows.withColumn("revisit", F.coalesce(F.col("original") != F.coalesce("page_id", F.lit(NO_ID)), F.lit(False)))
+    large = rows.where(F.col("bytes") >= LEAST_REVISIT_BYTES)
+    copies = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    copies = saved(copies.select("digest", "original", "copies"), "copies")
+    # Pages stay where they are, but for those that a filter takes for copies.  They move to their original's number,
+    # and only responses among them take their payload along.
+    digest = F.when(F.col("bytes") >= LEAST_REVISIT_BYTES, F.xxhash64("digest"))
+    rows = with_possible(rows, digest, copies.select(F.xxhash64("digest").alias("key")), "moves")
+    moving, total = rows.where("moves"), pages.count()
+    decided = _with_original(moving.drop("html"), copies, total)
+    page = F.xxhash64("digest", F.coalesce("page_id", F.lit(NO_ID)))
+    whole = with_possible(moving, page, decided.where("not revisit").select(page.alias("key")), "whole")
+    moved = _with_original(whole.withColumn("html", F.when(F.col("whole"), F.col("html"))).drop("whole"), copies, total)
+    rows = rows.where("not moves").withColumns({"original": F.lit(None).cast("bigint"), "revisit": F.lit(False)}).unionByName(moved)
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("none")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), F.col("bytes").cast("string"), F.lit("\r\n\r\n"))
     block = F.concat(http, F.when(F.col("revisit"), "").otherwise(F.col("html")))
