@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quadro.llm.bloom import with_possible
 from quadro.llm.components import components
-from quadro.llm.tables import column_name, join_by_key, saved
+from quadro.llm.tables import column_name, join_by_key, saved, small_parts
 from quadro.llm.words import U, mix, shingles
 
 WORDS = 5
@@ -67,7 +67,7 @@ def _bitmap(shingle_set: np.ndarray) -> np.ndarray:
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | U(1)
     numbers = mix(np.arange(BANDS, dtype=np.uint64) + U(77))
-    for batch in batches:
+    for batch in small_parts(batches):
         sizes, keys, bands = [], [], []
         for s in shingles(batch.column("text"), WORDS):
             sizes.append(len(s))
@@ -85,7 +85,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_parts(batches):
         sets = list(shingles(batch.column("text"), WORDS))
         yield pa.RecordBatch.from_arrays(
             [batch.column("class"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadro.llm.tables import small_parts
+
 KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
 LEAST_SCORE = 0.6
 CONTEXT_CHARS = 40
@@ -158,7 +160,7 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches):
             at = batch.schema.get_field_index("text")
             texts = pa.array([None if (x := t.as_py()) is None else mask(x) for t in batch.column(at)], pa.string())
             yield batch.set_column(at, "text", texts)

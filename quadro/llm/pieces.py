@@ -1,4 +1,4 @@
-"""Encoding of whole texts piece by piece, with each distinct piece encoded once.
+"""Encoding of many whole texts piece by piece, with each distinct piece encoded once.
 
 Byte-level tokenizers never join a space to what stands before it, so a text may be cut before
 each space that follows something else than white space, and the parts encoded apart.
@@ -9,47 +9,42 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-#: Pieces that a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+#: Pieces to remember at once.
+REMEMBERED = 200_000
 CUT = re.compile(r"(?<=\S)(?= )")
 
 
-class _Unsafe(Exception):
-    """A piece that white space follows or ends, so that its neighbours matter."""
-
-
 class PieceCache(dict):
-    """Ids of pieces, as bytes.  A piece is looked up without the space before it."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self.encode = encode
+    """Ids of pieces, as bytes.  A piece is kept without the space before it, and only if it doesn't end in
+    white space: what follows would matter to it.
 
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[-1].isspace():
-            raise _Unsafe
-        ids = self[piece] = self.encode(" " + piece)
-        return ids
+    ``encode_many`` turns texts into their ids.
+    """
 
-    def learn(self, texts: list[str], encode_many: Callable[[list[str]], list[bytes]]) -> None:
-        """Encode the new pieces of ``texts`` in one call."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = [p for p in {p for text in texts for p in text.split(" ")}.difference(self) if p and not p[-1].isspace()]
-        self.update(zip(new, encode_many([" " + p for p in new]), strict=True))
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]]):
+        super().__init__()
+        self.encode_many = encode_many
 
-    def ids(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self) > REMEMBERED:
             self.clear()
+        new = [p for p in set(" ".join(texts).split(" ")).difference(self) if p and not p[-1].isspace()]
+        self.update(zip(new, self.encode_many([" " + p for p in new]), strict=True))
+        # Known ids, and strings that stand at a text's border or beside other white space.
+        rows = [self._parts(text) for text in texts]
+        rest = list({part for row in rows for part in row if isinstance(part, str)})
+        ids = dict(zip(rest, self.encode_many(rest), strict=True))
+        return [b"".join([part if isinstance(part, bytes) else ids[part] for part in row]) for row in rows]
+
+    def _parts(self, text: str) -> list[str | bytes]:
         first, *pieces = text.split(" ")
         if not pieces:
-            return self.encode(text)
+            return [text]
         last = pieces.pop()
-        try:
-            if not first or first[-1].isspace() or not last:
-                raise _Unsafe
-            end = self.encode(" " + last) if last[-1].isspace() else self[last]
-            return b"".join([self.encode(first), *map(self.__getitem__, pieces), end])
-        except _Unsafe:
-            return b"".join(map(self.encode, CUT.split(text)))
+        if first and not first[-1].isspace() and last:
+            try:
+                return [first, b"".join(map(self.__getitem__, pieces)), self.get(last, " " + last)]
+            except KeyError:
+                pass
+        return [self.get(part[1:], part) if part[:1] == " " else part for part in CUT.split(text)]

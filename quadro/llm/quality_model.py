@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadro.llm.tables import column_name, saved
+from quadro.llm.tables import column_name, saved, small_parts
 from quadro.llm.words import LOWER, U, slices, words
 
 #: Labelled texts that the model learns from, at most; all are taken where there are fewer.
@@ -178,7 +178,7 @@ def score_quality(documents: DataFrame, model: QualityModel, name: str = "score"
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches):
             scores = pa.array(sent.value.score(batch.column("text")), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, name])
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,16 @@ def join_by_key(rows: DataFrame, groups: DataFrame, key: str, count: str, total:
     return rows.join(hot, key).unionByName(rest.join(groups.where(F.col(count) <= limit), key, how))
 
 
+def small_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, few at once, so that a task's results take little memory.
+
+    Workers outlive their tasks, so memory that Arrow keeps for later is given back in the end."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.slice(i, rows)
+    pa.default_memory_pool().release_unused()
+
+
 def column_name(df: DataFrame, wanted: str, taken: Sequence[str] = ()) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name."""
     names = {c.lower() for c in [*df.columns, *taken]}

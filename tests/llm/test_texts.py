@@ -144,8 +144,7 @@ def test_automaton_encodes_as_the_library_does(spark, documents):
     rng = random.Random(5)
     parts = ["a", "aa", " ", "  ", "\n", "the", "'s", "é", "漢", "23", "<|endoftext|>", "<|end", "\t", "\r\n", "😀", "\x1c", "\x85", "!", "ing", "\x00", "Zwischen"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(5000)]
-    for text in texts:
-        ids = automaton.encode(text)
+    for text, ids in zip(texts, automaton.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
         assert automaton.decode(ids) == text
     rows = encode_documents(documents([(1, "the same"), (1, "the same"), (None, None)]), VOCABULARY).collect()
