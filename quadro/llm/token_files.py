@@ -14,9 +14,10 @@ ascending order of doc_id within a file, and files in the order of their names.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadro.llm.bpe_automaton import byte_letters
 from quadro.llm.pieces import PieceCache
 from quadro.llm.tables import saved
 
@@ -90,16 +92,50 @@ def unpack_segments(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         at = end + 1
 
 
+#: A word of Latin letters after a space, marks, and perhaps a line feed and the same again.  Byte-level
+#: tokenizers always split between these parts, and only there.
+WORD = re.compile("( [A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)(?:(\n)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*))?")
+
+
 @lru_cache(maxsize=1)
-def _encoder(name: str) -> tuple[PieceCache, Callable[[list[str]], list[bytes]]]:
+def _encoder(name: str) -> PieceCache:
+    """Encodes texts by the tokenizers library.
+
+    Most pieces are plain words.  They go straight to the library's model, which takes a fraction of the time of
+    its whole pipeline; the pipeline does the rest.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    many = lambda pieces: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-    return PieceCache(lambda piece: many([piece])[0]), many
+    model, letters = tokenizer.model, {b: letter for letter, b in byte_letters().items()}
+    spelled = {i: "".join(letters[b] for b in chr(i).encode()) for i in [0x0A, 0x20, *range(0xC0, 0x100)]}
+    space = spelled[0x20]
+
+    def direct(text: str) -> bytes:
+        return array("I", [t.id for t in model.tokenize(text.translate(spelled))]).tobytes()
+
+    marks = lru_cache(maxsize=4096)(direct)
+
+    def plain(text: str) -> bytes | None:
+        m = WORD.fullmatch(text)
+        if m is None:
+            return None
+        word, end, line, second, last = m.groups()
+        ids = array("I", [t.id for t in model.tokenize(space + word[1:] if word.isascii() else word.translate(spelled))]).tobytes()
+        if end:
+            ids += marks(end)
+        return ids + marks(line) + direct(second) + marks(last) if line else ids
+
+    def many(texts: list[str]) -> list[bytes]:
+        found = list(map(plain, texts))
+        rest = [text for text, ids in zip(texts, found, strict=True) if ids is None]
+        whole = iter(tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        return [array("I", next(whole).ids).tobytes() if ids is None else ids for ids in found]
+
+    return PieceCache(many)
 
 
 def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id: int = 0) -> None:
@@ -114,22 +150,22 @@ def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id:
     name, end = os.path.basename(vocabulary), end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, many = _encoder(name)
+        encoder = _encoder(name)
         doc_ids, texts, size = [], [], 0
         segment = lambda: pa.RecordBatch.from_arrays([pa.array([pack_segment(doc_ids, texts)], pa.binary())], ["segment"])
-        parts = (batch.slice(i, 256) for batch in batches for i in range(0, len(batch), 256))
+        parts = (batch.slice(i, 1024) for batch in batches for i in range(0, len(batch), 1024))
         for part in parts:
-            whole = [text.as_py() or "" for text in part.column("text")]
-            encoder.learn(whole, many)
-            for doc, text in zip(part.column("doc_id").to_pylist(), whole, strict=True):
+            encoded = encoder.encode([text.as_py() or "" for text in part.column("text")])
+            for doc, ids in zip(part.column("doc_id").to_pylist(), encoded, strict=True):
                 doc_ids.append(NO_ID if doc is None else doc)
-                texts.append(encoder.ids(text) + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= SEGMENT_IDS:
                     yield segment()
                     doc_ids, texts, size = [], [], 0
         if texts:
             yield segment()
+        encoder.clear()
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text")
