@@ -10,7 +10,6 @@ write them under a fresh folder of the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quadro.operators import approx, balance, careers, cohort, enrich, explore, filter_cube, history, quality, reports, standardize
 from quadro.plans import etl, history_table
