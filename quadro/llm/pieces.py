@@ -21,13 +21,13 @@ class PieceCache(dict):
     ``encode_many`` turns texts into their ids.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
         super().__init__()
-        self.encode_many = encode_many
+        self.encode_many, self.remembered = encode_many, remembered
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self) > REMEMBERED:
+        if len(self) > self.remembered:
             self.clear()
         new = [p for p in set(" ".join(texts).split(" ")).difference(self) if p and not p[-1].isspace()]
         self.update(zip(new, self.encode_many([" " + p for p in new]), strict=True))

@@ -36,6 +36,8 @@ SEGMENT_IDS = 1 << 17
 #: Segments in a file, so that a reader can hold one.
 FILE_SEGMENTS = 64
 PERCENTILE = 90
+#: Pieces to remember: the library takes longer for a new one than for finding a known one.
+PIECES = 600_000
 #: Stands for a null doc_id in the files.
 NO_ID = -(1 << 63)
 
@@ -135,7 +137,7 @@ def _encoder(name: str) -> PieceCache:
         whole = iter(tokenizer.encode_batch_fast(rest, add_special_tokens=False))
         return [array("I", next(whole).ids).tobytes() if ids is None else ids for ids in found]
 
-    return PieceCache(many)
+    return PieceCache(many, PIECES)
 
 
 def write_token_files(documents: DataFrame, vocabulary: str, path: str, end_id: int = 0) -> None:
