@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadro.functions.dates import entry_date, entry_year
@@ -89,6 +89,13 @@ def progression_calendar(
     return people.withColumn("eligible_from", F.date_format(F.add_months(start, F.col("required_months")), "yyyyMM"))
 
 
+def career_title(title: Column, spec: CohortSpec = DEFAULT_SPEC) -> Column:
+    """The career that a register row shows: its job title (stripped, in capitals) on a link that is
+    not a role link; null for none."""
+    on_role_link = F.coalesce(F.col("link_type") == spec.role_link_type, F.lit(False))
+    return F.when(~title.isin(*spec.title_placeholders, NO_INFORMATION) & ~on_role_link, title)
+
+
 def career_comparison(rows: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """People and role holders of every career, per period, from register rows bound to their files.
 
@@ -97,10 +104,8 @@ def career_comparison(rows: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataF
     rows = rows.where("person_key is not null").withColumn("title", strip_upper("descricao_cargo"))
     rows = add_role_label(rows, "sigla_funcao", "nivel_funcao", "atividade", "label", spec)
     title, on_role_link = F.col("title"), F.coalesce(F.col("link_type") == spec.role_link_type, F.lit(False))
-    named = ~title.isin(*spec.title_placeholders)
-    career = F.when(named & (title != NO_INFORMATION) & ~on_role_link, title)
-    role = F.when(named & on_role_link & F.col("label").isNotNull(), title)
-    people = rows.select("period", "person_key", career.alias("career"), role.alias("role")).groupBy("period", "person_key").agg(
+    role = F.when(~title.isin(*spec.title_placeholders) & on_role_link & F.col("label").isNotNull(), title)
+    people = rows.select("period", "person_key", career_title(title, spec).alias("career"), role.alias("role")).groupBy("period", "person_key").agg(
         F.collect_set("career").alias("careers"), F.min("role").alias("least"), F.max("role").alias("most")
     )
     each = people.select("period", F.explode("careers").alias("career"), "least", "most")

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadro.operators import approx, balance, careers, cohort, enrich, explore, filter_cube, history, quality, reports, standardize
-from quadro.plans import etl, history_table
+from quadro.operators import agencies, approx, balance, careers, cohort, enrich, explore, filter_cube, history, leavers, quality, reports, standardize
+from quadro.plans import etl, history_table, upload_review
 from quadro.session import shared_dir
 from quadro.sources import csv_files, landing, metadata, pay_scale
 from quadro.sources.register import bind_register
@@ -44,6 +44,11 @@ def _bound(spark: SparkSession, data_dir: str) -> DataFrame:
     return bind_register(_register(spark, data_dir), _landing(spark, data_dir))
 
 
+def _winning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All register rows of each period's winning file."""
+    return etl.bind_file_rows(_register(spark, data_dir), etl.winning_files(_landing(spark, data_dir)))
+
+
 def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.roster_from_register(_register(spark, data_dir), _landing(spark, data_dir))
 
@@ -170,8 +175,7 @@ def grade_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = etl.bind_file_rows(_register(spark, data_dir), etl.winning_files(_landing(spark, data_dir)))
-    return approx.approx_distinct_persons(rows)
+    return approx.approx_distinct_persons(_winning_rows(spark, data_dir))
 
 
 # Validation of the register.
@@ -250,7 +254,33 @@ def progression_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def career_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and share of role holders of every career in the register, per period."""
-    return careers.career_comparison(etl.bind_file_rows(_register(spark, data_dir), etl.winning_files(_landing(spark, data_dir))))
+    return careers.career_comparison(_winning_rows(spark, data_dir))
+
+
+def leaver_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where people went who left the cohort: to other careers, or out of the register."""
+    return leavers.leaver_destinations(_shared_roster(spark, data_dir), _winning_rows(spark, data_dir))
+
+
+def departures_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who left by the monthly registers against the departures sheet, per year."""
+    return leavers.departures_check(_shared_roster(spark, data_dir), _departures(spark, data_dir))
+
+
+def agency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort's share of everyone who works in an agency, per period."""
+    return agencies.agency_coverage(_winning_rows(spark, data_dir), _roster(spark, data_dir))
+
+
+def secondment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members with a role in another agency than their own, and whether its level allows that."""
+    people = cohort.consolidate(_winning_rows(spark, data_dir))
+    return agencies.secondment_audit(people.join(etl.winning_files(_landing(spark, data_dir)).select("file_id", "period"), "file_id"))
+
+
+def upload_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each upload that lost its month would change in the published roster."""
+    return upload_review.upload_differences(_register(spark, data_dir), _landing(spark, data_dir))
 
 
 # Dashboard load and per-value derivations.
