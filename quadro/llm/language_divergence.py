@@ -1,13 +1,14 @@
-"""Quality rules: basic counts, then the distance of each text from its nearest language.
+"""Quality rules: basic counts, then the distance of each text from its language.
 
-A language's reference is how often its texts use each kind of character and each of its common
-words.  A text is compared with every reference by Jensen-Shannon distance, and the nearest
-decides.  Short texts have no reliable histogram, so a minimum length guards each comparison.
+A language's reference is how often its good texts use each kind of character and each of its common
+words.  A text is compared with its own language by Jensen-Shannon distance; if it is far from that, or
+its language has no reference, the nearest of all references decides.  Short texts have no reliable
+histogram, so a minimum length guards each comparison.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ MOST_REPEATED_PERCENT = 30
 WINDOW = 8
 #: Words are counted in this many hash bins; the fullest bins of a language are its common words.
 BINS, COMMON = 8192, 60
+#: What a language needs for a reference: texts that pass the basic rules, their words, and the share that
+#: its common words have of these.  Random letters have no common words.
+LEAST_TEXTS, LEAST_REFERENCE_WORDS, LEAST_COMMON = 10, 5000, 0.15
 #: Guards and limits of the two comparisons.
 LEAST_CHARS, FARTHEST_CHARS = 200, 0.28
 LEAST_COUNTED, FARTHEST_WORDS = 80, 0.45
@@ -29,28 +33,50 @@ LEAST_COUNTED, FARTHEST_WORDS = 80, 0.45
 BLOCK_TEXTS = 256
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
-#: Kinds of characters: white space, small and capital letters, digits, and kinds of punctuation.
-KINDS = 9
+#: Kinds of characters by their first byte: white space, small and capital letters, digits, kinds of
+#: punctuation, anything else in ASCII, and from 9 on scripts other than Latin, whose letters count as small.
+KINDS = 15
 KIND = np.full(256, 8, np.uint8)
 for _kind, _chars in enumerate((b" \t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"()-", b"!?", b"#*$%&", b"|<>")):
     KIND[list(_chars)] = _kind
-KIND[128:] = 1
-
-
-def _histograms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(kinds of characters per text, word bins, word borders) for texts in a row."""
-    for _, data, borders in slices(texts):
-        counts = len(borders) - 1
-        text = np.repeat(np.arange(counts), np.diff(borders))
-        whole = (data & 0xC0) != 0x80
-        kinds = np.bincount(text[whole] * KINDS + KIND[data[whole]], minlength=counts * KINDS).reshape(counts, KINDS)
-        hashes, _, at = words(data, borders)
-        yield kinds, (hashes >> U(51)).astype(np.int64), at
+KIND[0x80:0xCE] = 1
+KIND[0xCE:0xD0] = 9  # Greek
+KIND[0xD0:0xD4] = 10  # Cyrillic
+KIND[0xD4:0xE0] = 11  # Armenian, Hebrew, Arabic and their neighbours
+KIND[0xE0:0xE2] = 12  # scripts of South and South-East Asia, Georgian, Ethiopic
+KIND[0xE2] = 4  # typographic punctuation
+KIND[0xE3:0xEE] = 13  # Chinese, Japanese, Korean
+KIND[0xEE:] = 14  # private characters, emoji and rare scripts
+
+
+class _Texts:
+    """Some texts in a row: their bytes, words and character kinds."""
+
+    def __init__(self, data: np.ndarray, borders: np.ndarray):
+        self.data, self.borders, self.count = data, borders, len(borders) - 1
+        text = np.repeat(np.arange(self.count), np.diff(borders))
+        self.whole = (data & 0xC0) != 0x80
+        places = text[self.whole] * KINDS + KIND[data[self.whole]]
+        self.kinds = np.bincount(places, minlength=self.count * KINDS).reshape(self.count, KINDS)
+        self.hashes, self.starts, self.at = words(data, borders)
+        self.sizes, self.bins = np.diff(self.at), (self.hashes >> U(51)).astype(np.int64)
+        repeated = [_repeated_words(self.hashes[a:b]) for a, b in zip(self.at[:-1], self.at[1:], strict=True)]
+        self.repeated = np.array(repeated, np.int64)
+        self.failed = (self.sizes < LEAST_WORDS) | (100 * self.repeated > MOST_REPEATED_PERCENT * self.sizes)
+
+    def basic_counts(self) -> list[np.ndarray]:
+        """Words, their characters, symbols, repeated lines and repeated words of each text."""
+        sums = lambda x: np.diff(np.append(0, np.cumsum(x))[self.borders])
+        lines = [
+            _repeated_lines(self.data[i:j], self.starts[a:b] - i)
+            for i, j, a, b in zip(self.borders[:-1], self.borders[1:], self.at[:-1], self.at[1:], strict=True)
+        ]
+        return [self.sizes, sums(self.whole & ~SPACE[self.data]), sums(SYMBOLS[self.data]), np.array(lines, np.int64), self.repeated]
 
 
 def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, bin, rows) of a partition; character kinds follow the word bins."""
-    sums: dict[str | None, np.ndarray] = {}
+    """(lang, bin, n) of a partition's good texts: word bins, then character kinds, then texts."""
+    sums: dict[str, np.ndarray] = {}
 
     def flush() -> pa.RecordBatch:
         found = [(lang, *np.nonzero(n), n[n > 0]) for lang, n in sums.items()]
@@ -60,48 +86,45 @@ def _corpus_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return pa.RecordBatch.from_arrays([langs, pa.array(join(1)), pa.array(join(2))], ["lang", "bin", "n"])
 
     for batch in batches:
-        langs, first = batch.column("lang").to_pylist(), 0
-        for kinds, bins, at in _histograms(batch.column("text")):
-            for i in range(len(kinds)):
-                total = sums.setdefault(langs[first + i], np.zeros(BINS + KINDS, np.int64))
-                total[:BINS] += np.bincount(bins[at[i] : at[i + 1]], minlength=BINS) if at[i + 1] - at[i] > BINS // 8 else 0
-                if at[i + 1] - at[i] <= BINS // 8:
-                    np.add.at(total, bins[at[i] : at[i + 1]], 1)
-                total[BINS:] += kinds[i]
-            first += len(kinds)
+        langs = batch.column("lang").to_pylist()
+        for first, data, borders in slices(batch.column("text")):
+            texts = _Texts(data, borders)
+            for i in np.flatnonzero(~texts.failed):
+                total = sums.setdefault(langs[first + i], np.zeros(BINS + KINDS + 1, np.int64))
+                np.add.at(total, texts.bins[texts.at[i] : texts.at[i + 1]], 1)
+                total[BINS:-1] += texts.kinds[i]
+                total[-1] += 1
             if len(sums) > 256:
                 yield flush()
     yield flush()
 
 
-def language_references(documents: DataFrame) -> tuple[list[np.ndarray], list[tuple[np.ndarray, np.ndarray]]]:
-    """Shares of character kinds, and (common word bins, their shares and the rest's), of the languages.
+def language_references(documents: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each language: shares of character kinds, its common word bins, and their shares and the rest's.
 
-    Counted over all ``documents`` (lang, text); rows with a null lang count as one more language.  A
-    language has a reference for each comparison whose minimum length its texts together reach, so
-    no text is compared with other languages only.
+    Counted over all ``documents`` (lang, text) that pass the basic rules.  Rows with a null lang belong to
+    no language, and one with few texts or words, or without common words, gets no reference.
     """
-    counts = documents.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    counts = documents.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).where("lang is not null")
     counts = counts.mapInArrow(_corpus_counts, "lang string, bin bigint, n bigint").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
     word = F.col("bin") < BINS
     rank = F.row_number().over(Window.partitionBy("lang", word).orderBy(F.desc("n"), "bin"))
-    item = F.struct("bin", "n")
+    item, common = F.struct("bin", "n"), word & (F.col("rank") <= COMMON)
     packed = counts.withColumn("rank", rank).groupBy("lang").agg(
-        F.coalesce(F.sum(F.when(word, F.col("n"))), F.lit(0)).alias("words"),
-        F.sort_array(F.collect_list(F.when(word & (F.col("rank") <= COMMON), item))).alias("common"),
-        F.collect_list(F.when(~word, item)).alias("kinds"),
+        F.sum(F.when(word, F.col("n"))).alias("words"), F.sum(F.when(common, F.col("n"))).alias("of_common"),
+        F.max(F.when(F.col("bin") == BINS + KINDS, F.col("n"))).alias("texts"),
+        F.sort_array(F.collect_list(F.when(common, item))).alias("common"),
+        F.collect_list(F.when(~word & (F.col("bin") < BINS + KINDS), item)).alias("kinds"),
     )
-    by_kinds, by_words = [], []
-    for row in packed.orderBy("lang").toLocalIterator():
+    enough = (F.col("texts") >= LEAST_TEXTS) & (F.col("words") >= LEAST_REFERENCE_WORDS)
+    references = {}
+    for row in packed.where(enough & (F.col("of_common") >= LEAST_COMMON * F.col("words"))).orderBy("lang").toLocalIterator():
         kinds = np.zeros(KINDS)
         for at, count in row.kinds:
             kinds[at - BINS] = count
-        if kinds.sum() >= LEAST_CHARS:
-            by_kinds.append(kinds / kinds.sum())
-        if row.words >= LEAST_COUNTED:
-            common, n = np.array(row.common, np.int64).T
-            by_words.append((common, np.append(n, row.words - n.sum()) / row.words))
-    return by_kinds, by_words
+        bins, n = np.array(row.common, np.int64).T
+        references[row.lang] = kinds / kinds.sum(), bins, np.append(n, row.words - n.sum()) / row.words
+    return references
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -136,59 +159,68 @@ def _repeated_lines(data: np.ndarray, word_starts: np.ndarray) -> int:
     return int(full.sum()) - len(np.unique(hashes[full]))
 
 
+def _nearest(own: np.ndarray, count: int, limit: float, far: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Each text's distance from its own reference; from the nearest of ``count`` ones where that is over
+    ``limit`` or ``own`` is -1.  ``far`` gives the distances of some texts from a reference."""
+    best = np.full(len(own), 2.0)
+    for reference in np.unique(own[own >= 0]):
+        texts = np.flatnonzero(own == reference)
+        best[texts] = far(reference, texts)
+    others = np.flatnonzero(best > limit)
+    for reference in range(count if len(others) else 0):
+        best[others] = np.minimum(best[others], far(reference, others))
+    return best
+
+
 def judge_texts(documents: DataFrame) -> DataFrame:
     """The counts, distances and verdict of each row of ``documents`` (doc_id, lang, text).
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-    char_distance and word_distance (null under the minimum length) and kept.  A null text counts as
-    empty and fails.  Other columns are ignored; repeated rows stay.
+    char_distance and word_distance (null under the minimum length, or without any reference) and kept.
+    A null text counts as empty and fails.  Other columns are ignored; repeated rows stay.
     """
-    by_kinds, by_words = language_references(documents)
+    references = language_references(documents)
     # Bins that are common in any language get a column each, and all others share the last.
-    union = np.unique(np.concatenate([np.zeros(0, np.int64), *(common for common, _ in by_words)]))
-    by_words = [(np.searchsorted(union, common), shares) for common, shares in by_words]
-    sent = documents.sparkSession.sparkContext.broadcast((by_kinds, by_words, union))
+    union = np.unique(np.concatenate([np.zeros(0, np.int64), *(common for _, common, _ in references.values())]))
+    packed = [(kinds, np.searchsorted(union, common), shares) for kinds, common, shares in references.values()]
+    sent = documents.sparkSession.sparkContext.broadcast(({lang: i for i, lang in enumerate(references)}, packed, union))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_kinds, by_words, union = sent.value
+        number, references, union = sent.value
         column = np.full(BINS, len(union))
         column[union] = np.arange(len(union))
+
+        def word_distances(texts: _Texts, own: np.ndarray, first: int) -> np.ndarray:
+            size = texts.sizes[first : first + BLOCK_TEXTS]
+            text = np.repeat(np.arange(len(size)), size) * (len(union) + 1)
+            bins = texts.bins[texts.at[first] : texts.at[first + len(size)]]
+            n = np.bincount(text + column[bins], minlength=len(size) * (len(union) + 1)).reshape(len(size), -1)
+
+            def far(reference: int, some: np.ndarray) -> np.ndarray:
+                _, common, shares = references[reference]
+                found = n[np.ix_(some, common)]
+                found = np.column_stack([found, size[some] - found.sum(axis=1)])
+                return distance(found / np.maximum(size[some], 1)[:, None], shares)
+
+            return _nearest(own[first : first + len(size)], len(references), FARTHEST_WORDS, far)
+
         for batch in batches:
-            counts, far = [], []
-            for _, data, borders in slices(batch.column("text")):
-                hashes, starts, at = words(data, borders)
-                whole = ((data & 0xC0) != 0x80) & ~SPACE[data]
-                sums = lambda x, borders=borders: np.diff(np.append(0, np.cumsum(x))[borders])
-                chars, symbols = sums(whole), sums(SYMBOLS[data])
-                for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
-                    text = data[borders[i] : borders[i + 1]]
-                    counts.append((b - a, chars[i], symbols[i], _repeated_lines(text, starts[a:b] - borders[i]), _repeated_words(hashes[a:b])))
-            for kinds, bins, at in _histograms(batch.column("text")):
-                size, total = np.diff(at), kinds.sum(axis=1)
-                best = np.full((2, len(size)), 2.0)
-                for shares in by_kinds:
-                    best[0] = np.minimum(best[0], distance(kinds / np.maximum(total, 1)[:, None], shares))
-                for first in range(0, len(size), BLOCK_TEXTS):
-                    block = size[first : first + BLOCK_TEXTS]
-                    text = np.repeat(np.arange(len(block)), block) * (len(union) + 1)
-                    n = np.bincount(text + column[bins[at[first] : at[first + len(block)]]], minlength=len(block) * (len(union) + 1)).reshape(len(block), -1)
-                    nearest = best[1, first : first + len(block)]
-                    for common, shares in by_words:
-                        own = n[:, common]
-                        own = np.column_stack([own, block - own.sum(axis=1)]) / np.maximum(block, 1)[:, None]
-                        np.minimum(nearest, distance(own, shares), out=nearest)
-                best[0, (total < LEAST_CHARS) | (best[0] > 1)] = np.nan
-                best[1, (size < LEAST_COUNTED) | (best[1] > 1)] = np.nan
-                far.append(best)
-            n = np.array(counts, np.int64).reshape(-1, 5)
-            far = np.concatenate([np.zeros((2, 0)), *far], axis=1)
-            failed = (n[:, 0] < LEAST_WORDS) | (100 * n[:, 4] > MOST_REPEATED_PERCENT * n[:, 0])
-            kept = ~failed & ~(far[0] > FARTHEST_CHARS) & ~(far[1] > FARTHEST_WORDS)
-            columns = [*(pa.array(c) for c in n.T), pa.array(failed), *(pa.array(f, mask=np.isnan(f)) for f in far), pa.array(kept)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
+            langs = np.array([number.get(lang, -1) for lang in batch.column("lang").to_pylist()], np.int64)
+            for first, data, borders in slices(batch.column("text")):
+                texts = _Texts(data, borders)
+                own, total = langs[first : first + texts.count], texts.kinds.sum(axis=1)
+                shares = texts.kinds / np.maximum(total, 1)[:, None]
+                chars = _nearest(own, len(references), FARTHEST_CHARS, lambda r, some, shares=shares: distance(shares[some], references[r][0]))
+                common = np.concatenate([word_distances(texts, own, i) for i in range(0, texts.count, BLOCK_TEXTS)])
+                chars[(total < LEAST_CHARS) | (chars > 1)] = np.nan
+                common[(texts.sizes < LEAST_COUNTED) | (common > 1)] = np.nan
+                kept = ~texts.failed & ~(chars > FARTHEST_CHARS) & ~(common > FARTHEST_WORDS)
+                far = [pa.array(f, mask=np.isnan(f)) for f in (chars, common)]
+                columns = [*map(pa.array, texts.basic_counts()), pa.array(texts.failed), *far, pa.array(kept)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, texts.count), *columns], names)
 
     kinds = ["n_words bigint", "word_chars bigint", "n_symbols bigint", "n_dup_lines bigint", "n_repeat_words bigint",
              "base_failed boolean", "char_distance double", "word_distance double", "kept boolean"]
     names = ["doc_id", *(k.split()[0] for k in kinds)]
-    texts = documents.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text")
+    texts = documents.selectExpr("cast(doc_id as bigint) doc_id", "cast(lang as string) lang", "cast(text as string) text")
     return texts.mapInArrow(run, ", ".join(["doc_id bigint", *kinds]))

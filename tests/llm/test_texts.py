@@ -127,15 +127,32 @@ def test_text_counts_equal_plain_ones(spark):
     assert language_divergence.judge_texts(frame.limit(0)).count() == 0
 
 
-def test_every_language_has_a_reference(spark):
-    # Made-up languages of 40 words each; the last ones have the fewest texts.
+def test_a_language_needs_good_texts_and_common_words(spark):
+    # Made-up languages of 40 words each, and texts of random letters under names and lengths of their own.
     rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))
     rows = []
-    for lang in range(40):
-        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)]
-        rows += [(len(rows) + i, f"l{lang}", " ".join(rng.choices(words, k=200))) for i in range(3 if lang < 32 else 2)]
-    found = language_divergence.judge_texts(spark.createDataFrame(rows, "doc_id bigint, lang string, text string")).collect()
-    assert len(found) == len(rows) and all(r.kept and r.word_distance < 0.3 for r in found)
+    for lang in range(20):
+        words = [word() for _ in range(40)]
+        rows += [(True, f"l{lang}", " ".join(rng.choices(words, k=600))) for _ in range(10)]
+        # Good texts stay under a wrong language, or under none.
+        rows += [(True, other, " ".join(rng.choices(words, k=200))) for other in (f"l{lang - 1}", None, "few")]
+    for lang, texts in (("junk", 30), ("rare junk", 2), (None, 30), ("l0", 1)):
+        rows += [(False, lang, " ".join(word() for _ in range(400))) for _ in range(texts)]
+    frame = spark.createDataFrame([(i, *row[1:]) for i, row in enumerate(rows)], "doc_id bigint, lang string, text string")
+    found = {r.doc_id: r for r in language_divergence.judge_texts(frame).collect()}
+    assert [found[i].kept for i in range(len(rows))] == [row[0] for row in rows]
+
+
+def test_scripts_differ_in_their_characters(spark):
+    # Made-up text: the same words in Latin letters, and in Cyrillic ones under the same language.
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(40)]
+    texts = [" ".join(rng.choices(words, k=600)) for _ in range(12)]
+    texts.append(" ".join(rng.choices(words, k=600)).translate({i: i - 97 + 0x430 for i in range(97, 123)}))
+    frame = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts)], "doc_id bigint, lang string, text string")
+    found = {r.doc_id: r for r in language_divergence.judge_texts(frame).collect()}
+    assert found[12].char_distance > language_divergence.FARTHEST_CHARS > max(found[i].char_distance for i in range(12))
 
 
 @needs_vocabulary
