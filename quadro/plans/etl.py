@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadro.operators.cohort import PERSON, consolidate, roster_columns
 from quadro.sources.landing import candidate_files, header_flag_columns, pick_winners
@@ -32,9 +33,11 @@ def bind_file_rows(register: DataFrame, files: DataFrame, spec: CohortSpec = DEF
 
 
 def file_table(files: DataFrame) -> DataFrame:
-    """The chosen files as a small join side: file_id, period, period_label and header flags."""
+    """The chosen files as a small join side: file_id, period, period_label and header flags.
+
+    It has one row per file and goes to every task.  Otherwise all rows of a file could meet in one task."""
     flags = header_flag_columns()
-    return files.select("file_id", "period", "period_label", *[e.alias(n) for n, e in flags.items()])
+    return F.broadcast(files.select("file_id", "period", "period_label", *[e.alias(n) for n, e in flags.items()]))
 
 
 def roster_for_files(register: DataFrame, files: DataFrame, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
