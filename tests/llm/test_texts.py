@@ -8,6 +8,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quadro.llm import benchmark_leaks, language_divergence, personal_data, token_files
@@ -214,3 +215,40 @@ def test_a_word_is_encoded_once_whatever_marks_follow_it(monkeypatch):
     encoder = token_files._encoder.__wrapped__("vocabulary")
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
     assert counted.seen.count("Ġhouse") == counted.seen.count("The") == 1
+
+
+@needs_vocabulary
+def test_words_are_encoded_as_in_their_text(monkeypatch):
+    monkeypatch.setattr(token_files, "WORDS", 40)
+    tokenizer, rng = library(), random.Random(7)
+    encoder = token_files.WordEncoder(tokenizer)
+    parts = ["a", " ", "  ", "\n", "the", "'s", "'", "é", "×", "÷", "漢", "23", "<|endoftext|>", "<|end", "oftext|>", "\t", "\r\n", "😀", "\x1c", "\x85",
+             "\xa0", "\u3000", "”", "œ", "!", "\x00", "\u0301", "²", "ing", "x" * 70,
+             "Привет", "в", "\u2009", "\u1680", "\u2028"]
+    for _ in range(200):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(50)]
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+        assert found == [encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert all(len(word) <= token_files.LONGEST for word in [*encoder.newer, *encoder.older])
+    assert encoder.encode([]) == [] and encoder.encode(["", ""]) == [b"", b""]
+
+
+@needs_vocabulary
+def test_known_words_and_plain_marks_need_no_pipeline():
+    tokenizer, words, rest = library(), [], []
+    model = SimpleNamespace(tokenize=lambda word: words.append(word) or tokenizer.model.tokenize(word))
+    pipeline = lambda texts, **options: rest.extend(texts) or tokenizer.encode_batch_fast(texts, **options)
+    encoder = token_files.WordEncoder(SimpleNamespace(model=model, get_added_tokens_decoder=tokenizer.get_added_tokens_decoder, encode_batch_fast=pipeline))
+    for text in ('The house (1999), "Été/house" house-\n\n- The', "- house (1999) house.\tThe"):
+        assert np.frombuffer(*encoder.encode([text]), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert rest == [] and len(words) == len(set(words))
+    encoder.encode(["кот спит", " спит кот"])
+    assert sorted(rest) == [" кот", " спит", "кот"]
+
+
+def test_portions_keep_all_rows(monkeypatch):
+    monkeypatch.setattr(token_files, "PORTION", 10)
+    texts = ["", None, "x" * 35, "abc", "défg", "", "hij", "klm", None]
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(rows, pa.string())}) for rows in (texts, [], ["a"])]
+    portions = [portion.column("text").to_pylist() for portion in token_files._portions(iter(batches))]
+    assert sum(portions, []) == [*texts, "a"] and len(portions) > 4
